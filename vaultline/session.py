@@ -18,16 +18,24 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str | None = None, shuffle_partitions: int = 8,
-                  app_name: str = "vaultline", extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the warehouse's settings."""
+                  app_name: str = "vaultline", extra: dict | None = None,
+                  driver_memory: str = "16g") -> SparkSession:
+    """Create or reuse a session with the warehouse's settings.
+
+    ``driver_memory`` matters only for a local session, where the driver
+    is also the only executor.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if master and master.startswith("local"):
+        conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
