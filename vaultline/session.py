@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution with skew
 # handling, and a shuffle width that the caller sizes to the cluster.
@@ -72,9 +71,16 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared folder for one run of one job."""
-    base = shared_dir(spark)
-    path = f"{base}/vaultline/{purpose}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a fresh folder under the shared folder for one run of one job."""
+    return f"{shared_dir(spark)}/vaultline/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
+
+    This cuts the lineage, so later steps neither recompute ``df`` nor depend
+    on an executor that held it.
+    """
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
