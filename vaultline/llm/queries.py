@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vaultline.llm import bpe, simhash
+from vaultline.llm import bpe, licences, mixing, quality, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,3 +20,21 @@ def simhash_components(spark: SparkSession, root: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the encoded and decoded text of every document."""
     return bpe.document_digests(_table(spark, root, "documents"), bpe.Encoding.load())
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones outside a held-out third."""
+    docs = _table(spark, root, "documents")
+    model = quality.fit_quality(docs, _table(spark, root, "labels"))
+    return (quality.score_quality(docs, model)
+            .select("doc_id", quality.is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted"))
+
+
+def licence_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licences.licence_report(_table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that the mix takes from every document."""
+    return mixing.mix_report(_table(spark, root, "documents"))
