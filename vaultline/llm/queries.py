@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import bpe, licences, mixing, quality, simhash
+from vaultline.llm import bpe, licences, mixing, quality, simhash, vector_links, vector_search
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,3 +38,13 @@ def licence_scan(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mix takes from every document."""
     return mixing.mix_report(_table(spark, root, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors for every fiftieth one."""
+    return vector_search.nearest_vectors(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of vectors that share a label."""
+    return vector_links.vector_groups(_table(spark, root, "embeddings"), least_cosine=0.98)
