@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import bpe, licences, mixing, quality, simhash, vector_links, vector_search
+from vaultline.llm import bpe, licences, mixing, pii, quality, simhash, vector_links, vector_search
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -48,3 +48,8 @@ def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of vectors that share a label."""
     return vector_links.vector_groups(_table(spark, root, "embeddings"), least_cosine=0.98)
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data, and words that give it away, in every document."""
+    return pii.personal_data_report(_table(spark, root, "documents"))
