@@ -25,11 +25,12 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultline.llm.columns import column_function
 from vaultline.session import stored
 
 BLOCK_WORDS = 128
 SHARD_SLOTS = 8192
-LINE_DOCS = 5000
+LINE_DOCS = 1000
 WEIGHTS = (3.0, 1.0, 2.0)
 WORD_START = regex.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]")
 
@@ -37,7 +38,7 @@ WORD_START = regex.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]")
 def _word_count():
     def run(texts: pa.Array) -> pa.Array:
         return pa.array([len((t or b"").split()) for t in texts.cast(pa.binary()).to_pylist()], pa.int64())
-    return F.arrow_udf(run, "long")
+    return column_function(run, "long")
 
 
 def source_targets(sizes: dict[str | None, int], weights: Sequence[float] = WEIGHTS, share: float = 1.5,
@@ -156,7 +157,8 @@ class Mix:
         dealt = rows.repartition(max(1, min(len(shards), 1000)), "shard").mapInPandas(
             _slot_rows([(sizes[s], n) for s, n in zip(names, taken)], block, seed),
             "shard long, slot long, source_no int, turn long, block long, take long")
-        self.parts = self._blocks(sum(r.docs for r in totals), block).join(dealt, ["source_no", "block"]).select(
+        # Slots are as many as blocks, however few rows they are made from: never a table to broadcast.
+        self.parts = self._blocks(sum(r.docs for r in totals), block).join(dealt.hint("merge"), ["source_no", "block"]).select(
             "shard", "slot", "turn", "doc_id", "start",
             (F.least("to", "take") - F.col("from")).alias("words")).where("words > 0")
 
@@ -215,7 +217,7 @@ def _cut_text():
     def run(texts: pa.Array, sizes: pa.Array, parts: pa.Array) -> pa.Array:
         return pa.array([one(*row) for row in zip(texts.to_pylist(), sizes.to_pylist(), parts.to_pylist())],
                         pa.list_(pa.string()))
-    return F.arrow_udf(run, "array<string>")
+    return column_function(run, "array<string>")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
