@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from unicodedata import normalize
 
 import pyarrow as pa
@@ -24,10 +26,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultline.llm.columns import column_function
+
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
 SHORT_WORD = 64
-REMEMBERED_RUNS = 500_000
+REMEMBERED_RUNS = 200_000
+FREQUENT_LENGTH = 10
 NO_RANK = 1 << 40
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Python takes these for white space, the vocabulary's rules don't.
@@ -131,53 +136,63 @@ class Encoding:
 
 
 class _Remembered(dict):
-    """Ids and decoded text of runs of letters and signs, as text ready to be joined.
+    """What ``make`` gives for the token ids of runs of letters and signs.
 
-    The first runs that a process meets stay, and with them the frequent ones.
+    The first short runs that a process meets stay, and with them the frequent ones.
     """
 
-    def __init__(self, encoding: Encoding):
+    def __init__(self, encoding: Encoding, make: Callable[[Encoding, list[int]], tuple]):
         super().__init__()
-        self.encoding = encoding
+        self.encoding, self.make = encoding, make
 
-    def __missing__(self, run: str) -> tuple[str, str]:
-        ids = self.encoding.encode_run(run)
-        found = " ".join(map(str, ids)), self.encoding.decode(ids)
-        if len(self) < REMEMBERED_RUNS and len(run) <= SHORT_WORD:
+    def __missing__(self, run: str) -> tuple:
+        found = self.make(self.encoding, self.encoding.encode_run(run))
+        if len(run) <= FREQUENT_LENGTH and len(self) < REMEMBERED_RUNS:
             self[run] = found
         return found
 
 
-_process_runs: dict[str, _Remembered] = {}
+_process_runs: dict[tuple, _Remembered] = {}
 
 
-def _known(encoding: Encoding) -> _Remembered:
+def _known(encoding: Encoding, make: Callable[[Encoding, list[int]], tuple]) -> _Remembered:
     """What this process remembers, which outlives a task."""
-    if encoding.key not in _process_runs:
-        _process_runs[encoding.key] = _Remembered(encoding)
-    return _process_runs[encoding.key]
+    key = encoding.key, make.__name__
+    if key not in _process_runs:
+        _process_runs.clear()
+        _process_runs[key] = _Remembered(encoding, make)
+    return _process_runs[key]
+
+
+def _as_ids(encoding: Encoding, ids: list[int]) -> tuple:
+    return tuple(ids)
+
+
+def _as_text(encoding: Encoding, ids: list[int]) -> tuple:
+    """The ids and the decoded tokens, ready to be joined."""
+    return " ".join(map(str, ids)), encoding.decode(ids)
 
 
 def encode_texts(encoding: Encoding):
     """A Spark function from text to its token ids; NULL counts as empty."""
     def run(texts: pa.Array) -> pa.Array:
-        known = _known(encoding)
-        return pa.array([[int(i) for r in encoding.runs(t or "") for i in known[r][0].split()]
+        known = _known(encoding, _as_ids)
+        return pa.array([list(chain.from_iterable(map(known.__getitem__, encoding.runs(t or ""))))
                          for t in texts.to_pylist()], pa.list_(pa.int32()))
-    return F.arrow_udf(run, "array<int>")
+    return column_function(run, "array<int>")
 
 
 def decode_ids(encoding: Encoding):
     """A Spark function from token ids to text; NULL gives NULL."""
     def run(ids: pa.Array) -> pa.Array:
         return pa.array([None if x is None else encoding.decode(x) for x in ids.to_pylist()], pa.string())
-    return F.arrow_udf(run, "string")
+    return column_function(run, "string")
 
 
 def token_digests(encoding: Encoding):
     """A Spark function from text to ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of its encoding."""
     def run(texts: pa.Array) -> pa.Array:
-        known = _known(encoding)
+        known = _known(encoding, _as_text)
         rows = []
         for text in texts.to_pylist():
             found = [known[r] for r in encoding.runs(text or "")]
@@ -189,7 +204,7 @@ def token_digests(encoding: Encoding):
                          "decoded_sha256": sha256(decoded.encode()).hexdigest()})
         return pa.array(rows, pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()),
                                          ("decoded_sha256", pa.string())]))
-    return F.arrow_udf(run, "struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
+    return column_function(run, "struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
 
 
 def encode_documents(docs: DataFrame, encoding: Encoding) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultline.llm.columns import column_function
 from vaultline.llm.linear import fit_logistic
 from vaultline.session import stored
 
@@ -53,7 +54,7 @@ def text_statistics():
         rows = [_statistics(t or b"") for t in texts.cast(pa.binary()).to_pylist()]
         columns = np.array(rows, float).reshape(-1, len(STATISTICS)).T
         return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=list(STATISTICS))
-    return F.arrow_udf(run, ", ".join(f"{s} double" for s in STATISTICS))
+    return column_function(run, ", ".join(f"{s} double" for s in STATISTICS))
 
 
 Condition = tuple[str, bool, float]  # statistic, whether it is above the bound, bound

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultline.llm.columns import column_function
 from vaultline.llm.linear import fit_logistic, sigmoid
 from vaultline.session import stored
 
@@ -35,7 +36,7 @@ def terms(text: bytes) -> set[bytes]:
 def _text_terms():
     def run(texts: pa.Array) -> pa.Array:
         return pa.array([sorted(terms(t or b"")) for t in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.binary()))
-    return F.arrow_udf(run, "array<binary>")
+    return column_function(run, "array<binary>")
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class ChainModel:
             rows = np.array([self.predict(t or b"") for t in texts.cast(pa.binary()).to_pylist()])
             columns = rows.reshape(-1, len(self.categories)).T
             return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=list(self.categories))
-        return F.arrow_udf(run, ", ".join(f"`{c}` double" for c in self.categories))
+        return column_function(run, ", ".join(f"`{c}` double" for c in self.categories))
 
 
 def telling_terms(rows: DataFrame, category: str, count: int, least_texts: int = 3) -> list[bytes]:

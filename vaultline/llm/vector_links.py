@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultline.llm.columns import column_function
 from vaultline.llm.vectors import is_usable, unit
 from vaultline.operators.components import connected_components
 from vaultline.session import stored
@@ -65,7 +66,7 @@ def _cells(pivots: dict[tuple, np.ndarray], radius: float):
                 for i, cells in zip(part, near(label, dim, np.stack(values[part]))):
                     out[i] = cells
         return pa.array(out, pa.list_(pa.int32()))
-    return F.arrow_udf(run, "array<int>")
+    return column_function(run, "array<int>")
 
 
 def _block_links(least_cosine: float):
