@@ -37,7 +37,7 @@ def made_texts():
 
 
 def test_report_matches_plain_search(spark):
-    texts = [*made_texts(), None, "", "7" * 60_000, "a" * 5_000 + "@", "x " * 40_000 + "me@example.org"]
+    texts = [*made_texts(), None, "", "7 " * 30_000, "a" * 5_000 + "@", "x " * 40_000 + "me@example.org"]
     df = spark.createDataFrame([(i, t, "x", 0) for i, t in enumerate(texts)], SCHEMA)
     for r in personal_data_report(df, least_contexts=10**6).collect():
         want = plain_spans(texts[r.doc_id])
@@ -47,17 +47,20 @@ def test_report_matches_plain_search(spark):
 
 
 def test_words_that_give_an_address_away_are_removed(spark):
-    # Invented people: "Zorbo" only ever stands beside one address, in different sentences.
-    texts = [f"number{i} yesterday some people wrote that Zorbo ( zed@example.org ) came by number{i}x again" for i in range(6)]
-    texts += ["Then Zorbo left.", "yesterday some people came by again", None]
-    texts += ["one copied text naming Quux quux@example.org in full"] * 8
+    # Invented people: "Zorbo" stands beside one address in different sentences, "Quux" in versions of one sentence.
+    texts = ["number0 yesterday some people wrote that Zorbo ( zed@example.org ) came by number0x again",
+             "please send every second parcel to Zorbo zed@example.org before winter begins in full",
+             "the garden party was planned with Zorbo (zed@example.org) since nobody else had time",
+             "music lessons are given by old Zorbo, zed@example.org, each monday after school hours"]
+    texts += ["", "", "Then Zorbo left.", "yesterday some people came by again", None]
+    texts += [f"one copied text naming Quux quux@example.org in full version{i} here" for i in range(8)]
     texts += ["yesterday some people wrote that nobody came by again"] * 30
     df = spark.createDataFrame([(i, t, "x", 5) for i, t in enumerate(texts)], SCHEMA)
     clean = {r.doc_id: r for r in sanitised_documents(df).collect()}
     assert clean[0].text == "number0 yesterday some people wrote that [hint] ( [email] ) came by number0x again"
     assert clean[6].text == "Then [hint] left."
     assert clean[7].text == texts[7] and clean[8].text is None
-    assert clean[9].text == "one copied text naming Quux [email] in full"
+    assert clean[9].text == "one copied text naming Quux [email] in full version0 here"
     assert clean[0].n_chars == len(clean[0].text) and clean[0].spans == "x"
     report = {r.doc_id: r for r in personal_data_report(df).collect()}
     assert report[6].spans == "hint:5:10" and report[6].base_sha256 == sha256(b"").hexdigest()

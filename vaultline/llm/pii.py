@@ -39,6 +39,7 @@ SPANS = "array<struct<start: int, kind_no: int, end: int, value: string>>"
 CONTEXT_WORDS = 5
 CONTEXT_CHARS = 100
 LEAST_LETTERS = 3
+MOST_SHARED_WORDS = 3
 
 
 def _places(text: Column, pattern: Column, kind_no: int) -> Column:
@@ -106,8 +107,9 @@ def disclosing_words(docs: DataFrame, spans: DataFrame, threshold: float = 0.95,
     """Words (``term``) that disclose at least ``threshold`` of the information in some entity.
 
     ``spans`` has the columns entity and context.  A word must stand beside
-    the entity in ``least_contexts`` different contexts, so that copies of one
-    text prove nothing.
+    the entity in ``least_contexts`` different contexts.  If most of these
+    contexts have more than ``MOST_SHARED_WORDS`` other words in common, they
+    are versions of one text and prove nothing.
     """
     contexts = spans.groupBy("entity", "context").agg(F.count(F.lit(1)).alias("n"))
     entities = contexts.groupBy("entity").agg(F.sum("n").alias("n_entity"))
@@ -119,7 +121,12 @@ def disclosing_words(docs: DataFrame, spans: DataFrame, threshold: float = 0.95,
     total = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("chars")).first().chars / 6 + 2
     given = F.least(F.lit(1.0), F.col("n_both") / F.col("n_term"))
     information = -F.log(F.least(F.lit(0.5), F.col("n_entity") / F.lit(total)))
-    return beside.join(terms, "term").where(1 + F.log(given) / information >= threshold).select("term").distinct()
+    told = beside.join(terms, "term").where(1 + F.log(given) / information >= threshold).select("entity", "term", "contexts")
+    others = (told.join(contexts.select("entity", "context"), "entity").where(F.array_contains("context", F.col("term")))
+              .select("entity", "term", "contexts", F.explode("context").alias("other")).where("other != term")
+              .groupBy("entity", "term", "contexts", "other").agg(F.count(F.lit(1)).alias("n")))
+    shared = others.groupBy("entity", "term").agg(F.count_if(F.col("n") * 2 > F.col("contexts")).alias("shared"))
+    return shared.where(F.col("shared") <= MOST_SHARED_WORDS).select("term").distinct()
 
 
 def hint_spans(docs: DataFrame, **options) -> DataFrame | None:
