@@ -66,7 +66,7 @@ def test_distinct_renters_sketch_within_bound(spark):
     # Group 1 has 5000 distinct values, beyond a sketch of k = 256.
     rows = [(1, i) for i in range(5000)] + [(2, i % 7) for i in range(100)]
     df = spark.createDataFrame(rows, "g bigint, v bigint")
-    got = {r.g: r.estimate for r in sketches.bottom_k_distinct(df, "g", "v", k=256).collect()}
+    got = {r.g: r.estimate for r in sketches.sketched_distinct(df, "g", "v", lg_k=8).collect()}
     assert got[2] == 7
     assert abs(got[1] - 5000) / 5000 < 4 / np.sqrt(256)
 

@@ -52,6 +52,8 @@ def test_csv_scan_quarantines_bad_lines(spark, tmp_dir):
         f.write("rental_id|rental_date|inventory_id|customer_id|return_date|staff_id|ingest_date|src_file\n")
         f.write("1|2024-03-01 10:00:00|5|7||2|2024-03-01|rental_20240301.csv\n")
         f.write("x|2024-03-01 11:00:00|5|7||2|2024-03-01|rental_20240301.csv\n")
+        f.write("3|2024-03-01 12:00:00|5\n")
+        f.write("4|2024-03-01 12:00:00|5|7||2|2024-03-01|rental_20240301.csv|more|fields\n")
     with open(os.path.join(d, "b.csv"), "w") as f:
         f.write("src_file|ingest_date|staff_id|return_date|customer_id|inventory_id|rental_date|rental_id\n")
         f.write("rental_20240302.csv|2024-03-02|3||8||2024-03-02 09:00:00|2\n")
@@ -59,4 +61,4 @@ def test_csv_scan_quarantines_bad_lines(spark, tmp_dir):
     rows = sorted(good.collect())
     assert [r.rental_id for r in rows] == [1, 2]
     assert rows[1].inventory_id is None and rows[1].customer_id == 8
-    assert [r.line.split("|")[0] for r in bad.collect()] == ["x"]
+    assert sorted(r.line.split("|")[0] for r in bad.collect()) == ["3", "4", "x"]

@@ -70,6 +70,8 @@ def test_stale_change_fails(spark):
     old = batch(spark, "2024-01-01", [(1, "C")])
     with pytest.raises(Exception, match="older than"):
         satellite_delta(SAT, old, stored).collect()
+    with pytest.raises(Exception, match="older than"):  # even if it repeats the latest values
+        satellite_delta(SAT, batch(spark, "2024-01-01", [(1, "B")]), stored).collect()
     # Replaying the latest day is allowed and adds nothing.
     assert satellite_delta(SAT, t2, stored).count() == 0
 

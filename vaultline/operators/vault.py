@@ -92,11 +92,12 @@ def satellite_delta(decl: Satellite, batches: DataFrame, stored: DataFrame | Non
               .agg(F.max(F.struct("start_date", "hash_diff")).alias("_l"))
               .select(key, F.col("_l.start_date").alias("_last_start"), F.col("_l.hash_diff").alias("_last_hash")))
     joined = cand.join(latest, key, "left")
-    stale = F.col("_last_start").isNotNull() & (F.col("start_date") <= F.col("_last_start"))
-    changed_stale = stale & (F.col("hash_diff") != F.col("_last_hash"))
+    known = F.coalesce(F.col("start_date") == F.col("_last_start"), F.lit(False))
+    stale = F.coalesce((F.col("start_date") < F.col("_last_start"))
+                       | known & (F.col("hash_diff") != F.col("_last_hash")), F.lit(False))
     msg = F.concat(F.lit(f"{decl.name}: batch "), F.col("rec_src"),
                    F.lit(" is older than the key's latest version"))
-    fresh = joined.where(F.when(changed_stale, F.raise_error(msg)).otherwise(~stale))
+    fresh = joined.where(F.when(stale, F.raise_error(msg)).otherwise(~known))
     prev = F.coalesce(F.lag("hash_diff").over(by_key), F.col("_last_hash"))
     out = fresh.withColumn("_prev", prev).where(F.col("_prev").isNull() | (F.col("_prev") != F.col("hash_diff")))
     return _conform(out, decl.version_schema)
@@ -115,8 +116,3 @@ def current_versions(decl: Satellite, versions: DataFrame) -> DataFrame:
     rest = [c for c in versions.columns if c not in (key, "start_date", "end_date")]
     latest = versions.groupBy(key).agg(F.max(F.struct("start_date", *rest)).alias("_v"))
     return latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in rest], F.col("_v.start_date").alias("start_date"))
-
-
-def first_batch_ids(batches: DataFrame, ids: list[str]) -> DataFrame:
-    """Helper for reports: the first batch holding each id."""
-    return batches.groupBy(*ids).agg(F.min("ingest_date").alias("first_ingest_date"))

@@ -24,7 +24,7 @@ def film_rental_counts(cur: Current) -> DataFrame:
     """Rentals per film over copies whose film is known (NULL or unknown copies skipped)."""
     per_copy = (cur.rentals().where(F.col("inventory_id").isNotNull())
                 .groupBy("inventory_id").agg(F.count(F.lit(1)).alias("rentals")))
-    copies = cur.copies().select("inventory_id", "film_id")
+    copies = cur.copies("inventory_id", "film_id")
     return (per_copy.join(copies, "inventory_id", "inner")
             .groupBy("film_id").agg(F.sum("rentals").cast("bigint").alias("rentals")))
 
@@ -32,7 +32,7 @@ def film_rental_counts(cur: Current) -> DataFrame:
 def film_rental_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Films by how often they were rented, dense-ranked (1 = most)."""
     cur = Current(spark, root)
-    counts = film_rental_counts(cur).join(cur.films().select("film_id", "title"), "film_id", "left")
+    counts = film_rental_counts(cur).join(cur.films("film_id", "title"), "film_id", "left")
     ranked = global_dense_rank(counts, "rentals", descending=True, name="rank")
     return ranked.select("film_id", "title", "rentals", "rank")
 
@@ -73,7 +73,7 @@ def staff_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("rentals")))
     payments = (cur.payments().groupBy("staff_id", month_bucket("payment_date").alias("month"))
                 .agg(F.count(F.lit(1)).alias("payments"), F.sum(F.col("amount").cast(MONEY)).alias("amount")))
-    names = cur.staff().select("staff_id", "first_name", "last_name")
+    names = cur.staff("staff_id", "first_name", "last_name")
     both = rentals.join(payments, ["staff_id", "month"], "full_outer")
     return (both.join(names, "staff_id", "left")
             .select("staff_id", "month", "first_name", "last_name",
@@ -85,8 +85,8 @@ def staff_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
 def overdue_rentals(spark: SparkSession, root: str) -> DataFrame:
     """Rentals kept past their film's allowed days, as of the end of the data."""
     cur = Current(spark, root)
-    films = cur.films().select("film_id", "rental_duration")
-    r = (cur.rentals().join(cur.copies().select("inventory_id", "film_id"), "inventory_id", "inner")
+    films = cur.films("film_id", "rental_duration")
+    r = (cur.rentals().join(cur.copies("inventory_id", "film_id"), "inventory_id", "inner")
          .join(films, "film_id", "inner"))
     due = F.col("rental_date") + F.make_interval(days=F.col("rental_duration"))
     until = F.coalesce(F.col("return_date"), _end())
@@ -190,7 +190,7 @@ def actor_popularity(spark: SparkSession, root: str) -> DataFrame:
     per_actor = (cur.cast().join(per_film, "film_id", "inner")
                  .groupBy("actor_id").agg(F.sum("rentals").cast("bigint").alias("rentals"),
                                           F.count(F.lit(1)).cast("bigint").alias("films")))
-    named = per_actor.join(cur.actors().select("actor_id", "first_name", "last_name"), "actor_id", "left")
+    named = per_actor.join(cur.actors("actor_id", "first_name", "last_name"), "actor_id", "left")
     ranked = global_dense_rank(named, "rentals", descending=True, name="rank")
     return ranked.select("actor_id", "first_name", "last_name", "rentals", "films", "rank")
 
@@ -198,9 +198,9 @@ def actor_popularity(spark: SparkSession, root: str) -> DataFrame:
 def film_payback(spark: SparkSession, root: str) -> DataFrame:
     """Each film's payment revenue against the replacement cost of its copies."""
     cur = Current(spark, root)
-    copies = cur.copies().select("inventory_id", "film_id")
+    copies = cur.copies("inventory_id", "film_id")
     pay = (cur.payments().groupBy("rental_id").agg(F.sum(F.col("amount").cast(MONEY)).alias("amount")))
-    revenue = (pay.join(cur.rentals().select("rental_id", "inventory_id"), "rental_id", "inner")
+    revenue = (pay.join(cur.rentals("rental_id", "inventory_id"), "rental_id", "inner")
                .join(copies, "inventory_id", "inner")
                .groupBy("film_id").agg(F.sum("amount").alias("revenue")))
     n_copies = copies.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
@@ -281,7 +281,7 @@ def rental_store_at_rental_time(spark: SparkSession, root: str) -> DataFrame:
     inv = cur.raw("raw_inventory").drop("src_file")
     versions = per_batch_smallest(inv, ["inventory_id"], order=["film_id", "store_id"]).select(
         "inventory_id", F.to_timestamp("ingest_date").alias("v_from"), "store_id")
-    rentals = cur.rentals().select("rental_id", "inventory_id", "rental_date")
+    rentals = cur.rentals("rental_id", "inventory_id", "rental_date")
     # A copy has at most one version per batch, so each rental meets a bounded number of versions.
     j = rentals.join(versions, "inventory_id", "left")
     valid = F.when(F.col("v_from") <= F.col("rental_date"), F.struct("v_from", "store_id"))

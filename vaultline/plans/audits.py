@@ -183,17 +183,18 @@ def flag_rentals(spark: SparkSession, root: str) -> DataFrame:
     return flagged.select(*cols, reasons.alias("reasons"))
 
 
-def split_rentals(flagged: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write loadable rows and quarantined rows (with reasons) as two tables in one pass."""
+def split_rentals(flagged: DataFrame, out_dir: str) -> None:
+    """Write loadable rows and quarantined rows (with reasons) in one pass, split by ``status``."""
     status = F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("loadable"))
     (flagged.withColumn("status", status)
      .write.mode("overwrite").partitionBy("status").parquet(out_dir))
-    return f"{out_dir}/status=loadable", f"{out_dir}/status=quarantine"
 
 
 def rental_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined rental rows, one row per row and reason; loadable rows go to their own table."""
     out = run_dir(spark, "rental_split")
-    _, quarantine = split_rentals(flag_rentals(spark, root), out)
-    q = spark.read.parquet(quarantine)
-    return q.select("rental_id", "ingest_date", F.explode("reasons").alias("reason"))
+    flagged = flag_rentals(spark, root)
+    split_rentals(flagged, out)
+    # A feed without faults has no quarantine folder, so both parts are read and told apart by status.
+    schema = flagged.schema.add("status", "string")
+    return spark.read.schema(schema).parquet(out).where("status = 'quarantine'").select("rental_id", "ingest_date", F.explode("reasons").alias("reason"))

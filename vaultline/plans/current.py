@@ -27,27 +27,35 @@ class Current:
     def raw(self, feed: str) -> DataFrame:
         return read_raw(self.spark, self.root, feed)
 
-    def latest(self, feed: str, key: str) -> DataFrame:
-        df = self.raw(feed).drop("src_file")
-        return latest_batch_row(df, [key]).select(*feed_columns(feed))
+    def latest(self, feed: str, key: str, *needed: str) -> DataFrame:
+        """Current rows of a feed, with all columns or the ``needed`` ones.
 
-    def rentals(self) -> DataFrame:
-        return self.latest("raw_rental", "rental_id")
+        Rows compare column by column, so those behind the last one needed are
+        neither read nor shuffled and the result is the same.
+        """
+        columns = feed_columns(feed)
+        if needed:
+            columns = columns[:max(map(columns.index, (key, *needed))) + 1]
+        rows = self.raw(feed).select(*columns, "ingest_date")
+        return latest_batch_row(rows, [key]).select(*(needed or columns))
 
-    def copies(self) -> DataFrame:
-        return self.latest("raw_inventory", "inventory_id")
+    def rentals(self, *needed: str) -> DataFrame:
+        return self.latest("raw_rental", "rental_id", *needed)
 
-    def films(self) -> DataFrame:
-        return self.latest("raw_film", "film_id")
+    def copies(self, *needed: str) -> DataFrame:
+        return self.latest("raw_inventory", "inventory_id", *needed)
 
-    def customers(self) -> DataFrame:
-        return self.latest("raw_customer", "customer_id")
+    def films(self, *needed: str) -> DataFrame:
+        return self.latest("raw_film", "film_id", *needed)
 
-    def staff(self) -> DataFrame:
-        return self.latest("raw_staff", "staff_id")
+    def customers(self, *needed: str) -> DataFrame:
+        return self.latest("raw_customer", "customer_id", *needed)
 
-    def actors(self) -> DataFrame:
-        return self.latest("raw_actor", "actor_id")
+    def staff(self, *needed: str) -> DataFrame:
+        return self.latest("raw_staff", "staff_id", *needed)
+
+    def actors(self, *needed: str) -> DataFrame:
+        return self.latest("raw_actor", "actor_id", *needed)
 
     def payments(self) -> DataFrame:
         """One row per payment_id (its repeats are exact copies)."""
@@ -69,5 +77,5 @@ class Current:
 
     def rentals_with_copies(self) -> DataFrame:
         """Current rentals with their copy's current film and store (NULL when unknown)."""
-        copies = self.copies().select("inventory_id", "film_id", "store_id")
+        copies = self.copies("inventory_id", "film_id", "store_id")
         return self.rentals().join(copies, "inventory_id", "left")

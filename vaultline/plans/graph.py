@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.operators.components import connected_components
 from vaultline.plans.current import Current
 from vaultline.session import shared_dir
 
@@ -28,28 +29,15 @@ def _cast_pairs(spark: SparkSession, root: str) -> DataFrame:
     return Current(spark, root).cast().checkpoint(eager=True)
 
 
-def connected_components(pairs: DataFrame, node: str, via: str, max_rounds: int = 1000) -> DataFrame:
-    """Component of each ``node`` (smallest node id) where nodes sharing a ``via`` are linked."""
-    labels = pairs.select(node).distinct().withColumn("label", F.col(node))
-    for i in range(1, max_rounds + 1):
-        hub = pairs.join(labels, node).groupBy(via).agg(F.min("label").alias("hub_label"))
-        new = (pairs.join(hub, via).groupBy(node).agg(F.min("hub_label").alias("label"))
-               .join(labels.withColumnRenamed("label", "old"), node)
-               .select(node, F.least("label", "old").alias("label")))
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), node).where(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def actor_components(spark: SparkSession, root: str) -> DataFrame:
     """Each actor's connected cast: the smallest actor id in it and its size."""
-    labels = connected_components(_cast_pairs(spark, root), "actor_id", "film_id")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("actor_id", F.col("label").alias("component"),
-                                              F.col("size").cast("bigint"))
+    pairs = _cast_pairs(spark, root)
+    # Actors get even numbers and films odd ones in the graph of who plays where.
+    links = pairs.select((F.col("actor_id") * 2).alias("actor"), (F.col("film_id") * 2 + 1).alias("film"))
+    labels = (connected_components(links, "actor", "film").where("node % 2 = 0")
+              .select((F.col("node") / 2).cast("bigint").alias("actor_id"), "component"))
+    casts = labels.groupBy("component").agg(F.min("actor_id").alias("first"), F.count(F.lit(1)).alias("size"))
+    return labels.join(casts, "component").select("actor_id", F.col("first").alias("component"), "size")
 
 
 def actor_separation(spark: SparkSession, root: str) -> DataFrame:

@@ -19,10 +19,6 @@ from vaultline.plans.model import VAULT_TABLES
 
 Vault = Callable[[str], DataFrame]
 
-# A code list small enough to pair with every rental; checked before use.
-MAX_PAIRED_CATEGORIES = 100_000
-
-
 def _stamp(load_ts) -> Column:
     return F.current_timestamp() if load_ts is None else F.lit(load_ts).cast("timestamp")
 
@@ -49,44 +45,27 @@ def _copy_dimension(vault: Vault) -> DataFrame:
             .select("inventory_key", "film_key", "film", "store_id", "manager_first_name", "manager_last_name"))
 
 
-def _rentals_with_copies(vault: Vault) -> DataFrame:
-    rentals = vault("link_rental").select("rental_key", "rental_date", "inventory_key", "staff_key")
-    clerk = vault("hub_staff").select("staff_key", F.col("first_name").alias("staff_first_name"),
-                                      F.col("last_name").alias("staff_last_name"))
-    return (rentals.join(_copy_dimension(vault), "inventory_key", "left")
-            .join(clerk, "staff_key", "left"))
-
-
 MOVIES_COLUMNS = ["category", "film", "rental_date", "staff_first_name", "staff_last_name", "store_id",
                   "manager_first_name", "manager_last_name"]
 
 
 def most_rented_movies_mart(vault: Vault, load_ts=None) -> DataFrame:
-    """Each rental once per category of its film (one row with NULLs if none)."""
+    """Each rental once per category of its film (one row with NULLs if none).
+
+    Categories join the copies, so rentals are joined once, by copy, and never
+    by film, where a popular title would gather them.
+    """
     categories = (vault("link_film__category").select("film_key", "category_key")
                   .join(vault("hub_category").select("category_key", "category"), "category_key", "left")
                   .select("film_key", "category"))
-    out = _rentals_with_copies(vault).join(categories, "film_key", "left")
+    copies = _copy_dimension(vault).join(categories, "film_key", "left")
+    clerk = vault("hub_staff").select("staff_key", F.col("first_name").alias("staff_first_name"),
+                                      F.col("last_name").alias("staff_last_name"))
+    out = (vault("link_rental").select("rental_date", "inventory_key", "staff_key")
+           .join(copies, "inventory_key", "left").join(clerk, "staff_key", "left"))
     return out.select(*MOVIES_COLUMNS, _stamp(load_ts).alias("load_date"))
 
 
-def rentals_times_categories_mart(vault: Vault) -> DataFrame:
-    """The rentals mart as first published: every rental paired with every category.
-
-    The category code list is gathered into one array of checked size,
-    broadcast, and exploded beside each rental, so the rental side never
-    shuffles and no nested-loop join is planned.
-    """
-    hub = vault("hub_category").select("category")
-    n = hub.count()
-    if n > MAX_PAIRED_CATEGORIES:
-        raise ValueError(f"{n} categories are too many to pair with every rental")
-    names = hub.agg(F.collect_list("category").alias("_cats"), F.lit(1).alias("_one"))
-    rentals = _rentals_with_copies(vault).withColumn("_one", F.lit(1))
-    out = rentals.join(F.broadcast(names), "_one", "inner").withColumn("category", F.explode_outer("_cats"))
-    return out.select(*MOVIES_COLUMNS)
-
-
 VIP_COLUMNS = ["first_name", "last_name", "amount_per_month", "date", "email", "country", "city", "address",
                "address2", "postal_code", "load_date"]
 VIP_GROUP = ["first_name", "last_name", "email", "country", "city", "address", "address2", "postal_code", "date"]

@@ -1,7 +1,7 @@
 """Approximate and sampled reports: fixed-size sketches instead of exact state.
 
-* distinct renters per film: a bottom-k (KMV) sketch of 64-bit hashes, exact
-  up to k renters and within about 1/sqrt(k) relative error beyond;
+* distinct renters per film: a theta sketch, exact up to its size and within
+  about 1/sqrt(size) relative error beyond;
 * rental-duration quantiles: Greenwald-Khanna (``percentile_approx``);
 * heavy hitters: a frequent-items pass proposes at most 1/support
   candidates, which one more pass counts exactly;
@@ -15,35 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.plans.current import Current
+from vaultline.session import stored
 from vaultline.sources.feeds import daily_batch, read_raw
 
-# Bottom-k sketch size: exact below k distinct values, relative standard
-# error about 1/sqrt(k) = 0.8% above, far inside a 5% bound.
-SKETCH_K = 16_384
 # Quantile sketch accuracy: rank error at most 1/accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 
 
-def bottom_k_distinct(df: DataFrame, group: str, value: str, k: int = SKETCH_K) -> DataFrame:
-    """Estimated distinct ``value`` per ``group`` from the k smallest value hashes.
+def sketched_distinct(df: DataFrame, group: str, value: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct ``value`` per ``group`` by a theta sketch of 2**lg_k hashes.
 
-    ``dense_rank() <= k`` plans as a group limit applied on each map task
-    before the shuffle, so at most k hashes per group and task move.
+    Each map task sends one sketch per group, however many rows the group has.
+    Counts below the sketch size are exact; the standard error is 1/sqrt(2**lg_k).
     """
-    from pyspark.sql import Window
-    h = (F.xxhash64(F.col(value)).cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
-    hashed = df.where(F.col(value).isNotNull()).select(group, h.alias("_h"))
-    w = Window.partitionBy(group).orderBy("_h")
-    kept = hashed.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= k)
-    per = kept.groupBy(group).agg(F.count_distinct("_h").alias("_n"), F.max("_h").alias("_kth"))
-    est = F.when(F.col("_n") < k, F.col("_n")).otherwise(F.round((F.lit(k) - 1) / F.col("_kth")))
-    return per.select(group, est.cast("bigint").alias("estimate"))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_k))
+    return df.groupBy(group).agg(estimate.cast("bigint").alias("estimate"))
 
 
 def approx_distinct_renters(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct customers who rented each film."""
     r = Current(spark, root).rentals_with_copies().where(F.col("film_id").isNotNull())
-    return bottom_k_distinct(r, "film_id", "customer_id").select("film_id", F.col("estimate").alias("renters"))
+    return sketched_distinct(r, "film_id", "customer_id").select("film_id", F.col("estimate").alias("renters"))
 
 
 def approx_rental_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +57,7 @@ def heavy_hitter_customers(spark: SparkSession, root: str, share: float = 0.01,
     list holds at most 1/support ids, which are then counted exactly.
     """
     rentals = Current(spark, root).rentals().select("customer_id")
-    rentals = rentals.checkpoint(eager=True)
+    rentals = stored(rentals, "heavy-hitters")
     total = rentals.count()
     row = rentals.stat.freqItems(["customer_id"], support=share * slack).first()
     candidates = [c for c in (row[0] if row else []) if c is not None]

@@ -3,7 +3,8 @@
 Files are read as lines, so every line that fails keeps its exact text.  Each
 file's header line names its columns (in any order); fields are matched to
 the declared schema by name and converted with ``try_`` casts.  A line whose
-non-empty field fails its declared type goes to quarantine with its file
+non-empty field fails its declared type, or that has more or fewer fields than
+the header, goes to quarantine with its file
 name and text, never to the main output.
 """
 
@@ -37,9 +38,9 @@ def scan_feed_csv(spark: SparkSession, path: str, table: str, sep: str = "|",
     is_header = F.array_sort(cells) == F.array_sort(F.array(*[F.lit(n) for n in names]))
     headers = lines.where(is_header).groupBy("file").agg(F.first(cells).alias("header"))
     data = lines.where(~is_header & (F.length("line") > 0))
-    positional = ", ".join(f"c{i} string" for i in range(len(names)))
+    positional = ", ".join(f"c{i} string" for i in range(len(names))) + ", wrong_length string"
     opts = {"sep": sep, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false"}
+            "ignoreTrailingWhiteSpace": "false", "columnNameOfCorruptRecord": "wrong_length"}
     parsed = data.join(headers, "file", "left").withColumn("_f", F.from_csv("line", positional, opts))
     fields = F.array(*[F.col(f"_f.c{i}") for i in range(len(names))])
     texts, typed, bad = {}, {}, []
@@ -49,7 +50,7 @@ def scan_feed_csv(spark: SparkSession, path: str, table: str, sep: str = "|",
         v = _typed(t, f.dataType)
         texts[f.name], typed[f.name] = t, v
         bad.append(t.isNotNull() & v.isNull())
-    any_bad = F.col("header").isNull()
+    any_bad = F.col("header").isNull() | F.col("_f.wrong_length").isNotNull()
     for b in bad:
         any_bad = any_bad | b
     flagged = parsed.withColumn("_bad", any_bad)

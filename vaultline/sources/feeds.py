@@ -74,17 +74,6 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_codes(spark: SparkSession, root: str, code_list: str) -> DataFrame:
-    """One code list of raw_codes; the filter reaches the Parquet scan."""
-    return read_raw(spark, root, "raw_codes").where(F.col("feed") == code_list)
-
-
 def daily_batch(df: DataFrame, day) -> DataFrame:
     """One day's batch of a feed; on a date-partitioned layer this prunes partitions."""
     return df.where(F.col("ingest_date") == F.lit(day).cast("date"))
-
-
-def daily_batch_scan(spark: SparkSession, root: str, name: str = "raw_customer",
-                     day: str = "2024-04-16") -> DataFrame:
-    """Every row of one feed's batch for one day, unchanged, repeats kept."""
-    return daily_batch(read_raw(spark, root, name), day)
