@@ -33,8 +33,8 @@ def test_ingest_replaces_only_the_rerun_day(spark, tmp_dir):
     _landing(tmp_dir, "actor", "20240301", ["actor_id|first_name|last_name", "1| Ana |Ölz", "2|Bo|X"])
     _landing(tmp_dir, "actor", "20240302", ["actor_id|first_name|last_name", "3|Cy|Y"])
     landing, bronze = f"{tmp_dir}/landing", f"{tmp_dir}/bronze"
-    ingest(spark, landing, bronze, feeds=["actor"])
-    ingest(spark, landing, bronze, days=["2024-03-02"], feeds=["actor"])
+    for day in ("2024-03-01", "2024-03-02", "2024-03-02", "2024-03-03"):  # nothing landed on the last day
+        ingest(spark, landing, bronze, day, feeds=["actor"])
     got = {(r.ingest_date.isoformat(), r.row_count)
            for r in spark.read.parquet(f"{bronze}/actor").groupBy("ingest_date").count()
            .withColumnRenamed("count", "row_count").collect()}
@@ -43,6 +43,9 @@ def test_ingest_replaces_only_the_rerun_day(spark, tmp_dir):
     assert " Ana " in names
     src = {r.src_file for r in spark.read.parquet(f"{bronze}/actor").collect()}
     assert src == {"actor_20240301.csv", "actor_20240302.csv"}
+    _landing(tmp_dir, "actor", "20240302", ["actor_id|first_name|last_name"])
+    ingest(spark, landing, bronze, "2024-03-02", feeds=["actor"])
+    assert {r.src_file for r in spark.read.parquet(f"{bronze}/actor").collect()} == {"actor_20240301.csv"}
 
 
 def test_csv_scan_quarantines_bad_lines(spark, tmp_dir):
