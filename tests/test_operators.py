@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vaultline.operators.dedup import first_batch_row, latest_batch_row
 from vaultline.operators.ranking import global_dense_rank, global_ntile
-from vaultline.operators.sequence import ordered_lag
+from vaultline.operators.sequence import with_previous
 from vaultline.operators.upsert import merge_latest
 
 
@@ -33,11 +33,12 @@ def test_global_dense_rank(spark):
     assert got == {2: 1, 1: 2, 3: 2, 4: 3}
 
 
-def test_ordered_lag_matches_window_with_hot_group(spark):
+def test_previous_row_matches_window_with_hot_group(spark):
     # One group holds most rows, as a hot customer would.
     rows = [(1, t, 1000 + t) for t in range(400)] + [(g, t, g * 10 + t) for g in range(2, 30) for t in range(3)]
     df = spark.createDataFrame(rows, "g bigint, t bigint, id bigint").repartition(7)
-    got = ordered_lag(df, "g", ["t", "id"], ["id"], partitions=6)
+    got = (with_previous(df.withColumn("slot", F.floor(F.col("t") / 50)), "g", "slot", ["t", "id"])
+           .withColumn("prev_id", F.col("previous.id")))
     want = df.withColumn("prev_id", F.lag("id").over(Window.partitionBy("g").orderBy("t", "id")))
     assert sorted(map(tuple, got.select("g", "t", "id", "prev_id").collect()), key=str) == \
         sorted(map(tuple, want.select("g", "t", "id", "prev_id").collect()), key=str)

@@ -1,72 +1,25 @@
 """The previous row within a group, without gathering a group into one task.
 
-A window ``lag`` over PARTITION BY group sends a whole group to one task;
-one customer holding a third of all rows would then stall the job.  Here the
-rows are range-partitioned and sorted by (group, order), which splits a hot
-group over many tasks; each task shifts its rows by one, and the first row
-of a task takes the last row of the preceding non-empty task from a table
-with one row per partition.
+A window over a whole group would send one customer's third of all rows to a
+single task.  Here a window runs per group and slot of time, such as a day,
+and the first row of a slot takes the last row of the group's slot before,
+from a table with one row per group and slot.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from vaultline.session import shared_dir
 
+def with_previous(df: DataFrame, group: str, slot: str, order: list[str]) -> DataFrame:
+    """Add ``previous``, a struct of the ``order`` columns on the group's row before (NULL on its first).
 
-def ordered_lag(df: DataFrame, group: str, order: list[str], carry: list[str], partitions: int | None = None) -> DataFrame:
-    """Add ``prev_<c>`` for each carried long column: its value on the previous row of the group.
-
-    ``group``, ``order`` and ``carry`` must be long (bigint) columns and
-    ``(group, *order)`` must be unique.  The partition of each sorted row is
-    stored with it before the checkpoint, so the stitching does not depend on
-    how a later stage numbers its tasks.
+    ``slot`` must never fall while ``order`` rises, and rows must differ in ``order`` within a group.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [group, *order, *[c for c in carry if c not in order and c != group]]
-    s = (df.select(*cols).repartitionByRange(n, group, *order)
-         .sortWithinPartitions(group, *order)
-         .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
-    last = s.groupBy("_pid").agg(F.max(F.struct(*cols)).alias("_l")).collect()
-    last_by_pid = {r["_pid"]: tuple(r["_l"]) for r in last}
-    before, running = {}, None
-    for pid in sorted(last_by_pid):
-        before[pid] = running
-        running = last_by_pid[pid]
-    gi = cols.index(group)
-    ci = {c: cols.index(c) for c in carry}
-
-    def shift(batches):
-        state_pid, state = None, None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            pids = pdf["_pid"].to_numpy()
-            cuts = [0] + [i for i in range(1, len(pdf)) if pids[i] != pids[i - 1]] + [len(pdf)]
-            parts = []
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                run = pdf.iloc[a:b].reset_index(drop=True)
-                pid = int(run["_pid"].iloc[0])
-                prev = state if state_pid == pid else before.get(pid)
-                groups = run[group].astype("Int64")
-                prev_groups = pd.concat([pd.Series([prev[gi] if prev else None], dtype="Int64"),
-                                         groups.iloc[:-1]], ignore_index=True)
-                same = (prev_groups == groups).fillna(False).astype(bool)
-                out = run.copy()
-                for c in carry:
-                    vals = run[c].astype("Int64")
-                    pv = pd.concat([pd.Series([prev[ci[c]] if prev else None], dtype="Int64"),
-                                    vals.iloc[:-1]], ignore_index=True)
-                    out[f"prev_{c}"] = pv.where(same, pd.NA).astype("Int64")
-                parts.append(out)
-                state_pid, state = pid, tuple(run.iloc[-1][col] for col in cols)
-            yield pd.concat(parts, ignore_index=True)
-
-    schema = StructType(s.schema.fields + [StructField(f"prev_{c}", LongType()) for c in carry])
-    return s.mapInPandas(shift, schema).drop("_pid")
+    row = F.struct(*order)
+    slots = (df.groupBy(group, slot).agg(F.max(row).alias("_last"))
+             .select(group, slot, F.lag("_last").over(Window.partitionBy(group).orderBy(slot)).alias("_before")))
+    in_slot = F.lag(row).over(Window.partitionBy(group, slot).orderBy(*order))
+    return (df.withColumn("previous", in_slot).join(slots, [group, slot])
+            .withColumn("previous", F.coalesce("previous", "_before")).drop("_before"))

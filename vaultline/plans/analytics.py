@@ -416,15 +416,12 @@ def customer_current_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rental_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Time between each rental and the customer's previous one (by rental_date, then rental_id).
-
-    Uses the skew-safe ordered lag: a customer with a huge share of rentals
-    is spread over many tasks instead of one window partition.
-    """
-    from vaultline.operators.sequence import ordered_lag
-    r = Current(spark, root).rentals().select("customer_id", F.unix_micros("rental_date").alias("ts"), "rental_id")
-    lagged = ordered_lag(r.where(F.col("customer_id").isNotNull()), "customer_id", ["ts", "rental_id"],
-                         ["ts", "rental_id"])
-    return (lagged.where(F.col("prev_rental_id").isNotNull())
-            .select("customer_id", "rental_id", F.col("prev_rental_id").alias("previous_rental_id"),
-                    F.floor((F.col("ts") - F.col("prev_ts")) / F.lit(1_000_000)).cast("bigint").alias("gap_seconds")))
+    """Time between each rental and the customer's previous one (by rental_date, then rental_id)."""
+    from vaultline.operators.sequence import with_previous
+    rentals = (Current(spark, root).rentals("rental_id", "rental_date", "customer_id")
+               .where(F.col("customer_id").isNotNull()).withColumn("day", F.to_date("rental_date")))
+    gap = F.unix_micros("rental_date") - F.unix_micros("previous.rental_date")
+    return (with_previous(rentals, "customer_id", "day", ["rental_date", "rental_id"])
+            .where(F.col("previous").isNotNull())
+            .select("customer_id", "rental_id", F.col("previous.rental_id").alias("previous_rental_id"),
+                    F.floor(gap / F.lit(1_000_000)).cast("bigint").alias("gap_seconds")))
