@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -48,6 +49,8 @@ def apply_runtime_conf(spark: SparkSession) -> None:
     """Apply the settings that can change on a running session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    # A few years of day folders are listed at once; by default, more than 32 folders take a job of their own.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
 
 
 def shared_dir(spark: SparkSession) -> str:
