@@ -77,10 +77,32 @@ def test_search_finds_nearest(spark):
     assert hits / total > 0.9
 
 
+@pytest.mark.parametrize("spread", [0, 1e-3])
+def test_search_with_a_third_of_the_rows_alike(spark, spread):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(1500, 64))
+    vectors[:500] = vectors[0] + rng.normal(size=(500, 64)) * spread
+    vectors = vectors.astype(np.float32)
+    df = spark.createDataFrame([(i, (v * 2 ** (i % 3)).tolist(), 0, "x") for i, v in enumerate(vectors)], SCHEMA)
+    points = vectors.astype(np.float64)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    hits = {True: [], False: []}
+    found = {}
+    for r in nearest_vectors(df, F.col("vec_id") % 10 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    for i in range(0, 1500, 10):
+        cosine = np.round(points @ points[i], 12)
+        cosine[i] = -3
+        want = np.lexsort((np.arange(1500), -cosine))[:5].tolist()
+        hits[i < 500].append(len(set(found[i]) & set(want)) / 5)
+        assert spread or i >= 500 or found[i] == want
+    assert np.mean(hits[True]) > 0.9 and np.mean(hits[False]) > 0.9
+
+
 def test_several_shards_and_empty_tables(spark):
     df = spark.createDataFrame(rows()[:300], SCHEMA)
     index = build_index(df, "vec_id", "embedding", shard_rows=100)
-    assert index.select("shard").distinct().count() == 3
+    assert index.graph.select("shard").distinct().count() == 3
     queries = df.where("vec_id < 5").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("vector"))
     assert search(index, queries).count() == 25
     assert nearest_vectors(df.limit(0), F.lit(True)).count() == 0

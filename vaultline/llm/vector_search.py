@@ -7,10 +7,16 @@ already lies ``ALPHA`` times nearer to it than the new vector does.  The
 relaxed bound leaves some long edges, which make searches short.  A query
 walks each shard's graph with a beam of the nearest vectors found so far; the
 shards' best are merged.
+
+Vectors of one direction are a single node, as copies of each other would fill
+a node's neighbours or prune all but one.  Their ids are kept in a table beside
+the graph and put in their places after the search.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -101,23 +107,41 @@ def build_graph(points: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM
     return graph
 
 
+class VectorIndex(NamedTuple):
+    """``graph``: shard, dim, place, id, vector and the places of its neighbours; ``copies``: node and id.
+
+    The id of a node is the smallest one of its direction.  Only nodes that
+    stand for several rows are in ``copies``, with all their ids.
+    """
+
+    graph: DataFrame
+    copies: DataFrame
+
+
 def _indexed(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values("id")
+    # In random order, as a group of near copies that comes first would have no edges to the rest.
+    rows = rows.sort_values("id").sample(frac=1, random_state=0)
     graph = build_graph(unit(np.stack(rows["vector"])).astype(np.float32))
     return rows.assign(place=np.arange(len(rows)), neighbours=list(graph.astype(np.int32)))
 
 
-def build_index(vectors: DataFrame, id_col: str, vector_col: str, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """The graph of each shard as rows: shard, dim, place, id, vector and the places of its neighbours.
+def build_index(vectors: DataFrame, id_col: str, vector_col: str, shard_rows: int = SHARD_ROWS) -> VectorIndex:
+    """The graph of each shard over the distinct directions of the vectors, and the ids that share one.
 
     Unusable vectors are left out; vectors of different lengths get shards of their own.
     """
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where(is_usable(F.col("vector")))
-    shards = max(1, -(-rows.count() // shard_rows))
-    kind = dict(rows.dtypes)["vector"]
-    dealt = rows.select(F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), F.size("vector").alias("dim"), "*")
-    return stored(dealt.groupBy("shard", "dim").applyInPandas(
-        _indexed, f"shard long, dim int, id long, vector {kind}, place long, neighbours array<int>"), "vector-index")
+    vector = F.col(vector_col)
+    largest = F.array_max(F.transform(vector, lambda x: F.abs(x.cast("double"))))
+    rows = (vectors.where(is_usable(vector)).select(F.col(id_col).alias("id"), vector.alias("vector"), largest.alias("largest"))
+            .select("id", F.transform("vector", lambda x: x / F.col("largest")).alias("vector")))
+    nodes = stored(rows.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")), "vector-nodes")
+    repeated = nodes.where("n > 1").select("vector", F.col("id").alias("node"))
+    copies = stored(rows.join(repeated, "vector").select("node", "id"), "vector-copies")
+    shards = max(1, -(-nodes.count() // shard_rows))
+    dealt = nodes.select(F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), F.size("vector").alias("dim"), "id", "vector")
+    return VectorIndex(stored(dealt.groupBy("shard", "dim").applyInPandas(
+        _indexed, "shard long, dim int, id long, vector array<double>, place long, neighbours array<int>"),
+        "vector-index"), copies)
 
 
 def _searched(k: int, beam: int):
@@ -125,36 +149,46 @@ def _searched(k: int, beam: int):
         if not len(index) or not len(queries):
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
         index = index.sort_values("place")
-        ids, graph = index["id"].to_numpy(), np.stack(index["neighbours"])
+        first, ids, graph = index["id"].to_numpy(), index["ids"].to_numpy(), np.stack(index["neighbours"])
         exact, asked = np.stack(index["vector"]).astype(np.float64), np.stack(queries["vector"]).astype(np.float64)
         points, wanted = unit(exact).astype(np.float32), unit(asked).astype(np.float32)
         length, out = np.sqrt((exact * exact).sum(axis=1)), []
         for at in range(0, len(asked), BATCH):
             found, _ = beam_search(points, graph, 0, wanted[at:at + BATCH], beam)
-            found = found[:, :k + 8]  # a few more, as the order in single precision may differ
             for q, query_id, own in zip(asked[at:at + BATCH], queries["query_id"].to_numpy()[at:at + BATCH], found):
                 own = own[own >= 0]
-                own = own[ids[own] != query_id]
-                score = (exact[own] * q).sum(axis=1) / (length[own] * np.sqrt((q * q).sum()))
-                best = np.lexsort((ids[own], -score))[:k]
-                out.append(pd.DataFrame({"query_id": query_id, "id": ids[own][best], "score": score[best]}))
+                # Single precision can't order near copies, so all that was found is compared again.
+                score = exact[own] @ q / (length[own] * np.sqrt((q * q).sum()))
+                best = np.lexsort((first[own], -score))[:k + 1]
+                own, score = own[best], score[best]
+                held = np.concatenate(ids[own])
+                score = np.repeat(score, [len(i) for i in ids[own]])
+                held, score = held[held != query_id], score[held != query_id]
+                best = np.lexsort((held, -score))[:k]
+                out.append(pd.DataFrame({"query_id": query_id, "id": held[best], "score": score[best]}))
         return pd.concat(out)
     return run
 
 
-def search(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = SEARCH_BEAM) -> DataFrame:
+def search(index: VectorIndex, queries: DataFrame, k: int = 5, beam: int = SEARCH_BEAM) -> DataFrame:
     """The ``k`` nearest found for each row of ``queries`` (query_id, vector) by cosine, its own id left out.
 
     Returns query_id, rank from 1, id and score; ties go to the smaller id.
     Every shard is searched by blocks of queries, so neither side of a task
     grows with the number of queries.
     """
+    # A query takes at most k ids of a node besides its own, the smallest ones.
+    by_id = Window.partitionBy("node").orderBy("id")
+    copies = (index.copies.withColumn("nth", F.row_number().over(by_id)).where(F.col("nth") <= k + 1)
+              .groupBy("node").agg(F.collect_list("id").alias("ids")))
+    graph = (index.graph.join(copies, F.col("id") == F.col("node"), "left")
+             .withColumn("ids", F.coalesce("ids", F.array("id"))).drop("node"))
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     numbers = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("part")
-    shards = F.broadcast(index.select(F.col("shard").alias("to_shard"), F.col("dim").alias("to_dim")).distinct())
+    shards = F.broadcast(index.graph.select(F.col("shard").alias("to_shard"), F.col("dim").alias("to_dim")).distinct())
     asked = (queries.select("query_id", "vector", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("to"))
              .join(shards, F.size("vector") == F.col("to_dim")).groupBy("to_shard", "to_dim", "to"))
-    found = (index.select("*", numbers).groupBy("shard", "dim", "part").cogroup(asked)
+    found = (graph.select("*", numbers).groupBy("shard", "dim", "part").cogroup(asked)
              .applyInPandas(_searched(k, beam), "query_id long, id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
