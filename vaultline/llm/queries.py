@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import bpe, licences, mixing, pii, quality, simhash, vector_links, vector_search
+from vaultline.llm import bpe, licences, mixing, pii, quality, simhash, token_store, vector_links, vector_search
+from vaultline.session import run_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -53,3 +54,10 @@ def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data, and words that give it away, in every document."""
     return pii.personal_data_report(_table(spark, root, "documents"))
+
+
+def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the files that hold them."""
+    path = run_dir(spark, "tokens")
+    token_store.write_tokens(_table(spark, root, "documents"), path, token_store.read_vocabulary(), end_id=2)
+    return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
