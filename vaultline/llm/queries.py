@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import bpe, licences, mixing, pii, quality, simhash, token_store, vector_links, vector_search
+from vaultline.llm import (bpe, centroids, licences, mixing, pii, quality, simhash, token_store, vector_links,
+                           vector_search)
 from vaultline.session import run_dir
 
 
@@ -61,3 +62,8 @@ def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "tokens")
     token_store.write_tokens(_table(spark, root, "documents"), path, token_store.read_vocabulary(), end_id=2)
     return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's cluster after five rounds with 40 centroids."""
+    return centroids.cluster_vectors(_table(spark, root, "embeddings"), clusters=40, rounds=5)
