@@ -87,3 +87,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bucketed(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` once as the catalog table ``name``, with its rows in ``buckets`` by ``key``.
+
+    Tables with equal buckets join on ``key`` without moving rows.  Deal the
+    rows out by ``repartition(buckets, key)`` first, unless they come from such a join.
+    """
+    spark = df.sparkSession
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", run_dir(spark, name)).saveAsTable(name)
+    return spark.table(name)
