@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import (bpe, centroids, licences, mixing, pii, quality, simhash, token_store, vector_links,
-                           vector_search)
+from vaultline.llm import (bpe, centroids, licences, mixing, pii, quality, simhash, source_audit, token_store,
+                           vector_links, vector_search)
 from vaultline.session import run_dir
 
 
@@ -67,3 +67,8 @@ def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Every vector's cluster after five rounds with 40 centroids."""
     return centroids.cluster_vectors(_table(spark, root, "embeddings"), clusters=40, rounds=5)
+
+
+def source_divergence_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of a language differ in their words, and by which words."""
+    return source_audit.source_divergence(_table(spark, root, "documents"))
