@@ -23,7 +23,8 @@ def made_texts():
     rng = random.Random(5)
     letters = "abcdefghstre   '''.,ßé1234 \n\t\x1c\x85 　中\U0001f600"
     return (["".join(rng.choices(letters, k=rng.randrange(120))) for _ in range(400)]
-            + [None, "", " ", "\n \n  x", "the" * 5000, "It's <|endoftext|> they'll", "a  b   c \n d\n\n", "same", "same"])
+            + [None, "", " ", "\n \n  x", "the" * 5000, "It's <|endoftext|> they'll", "a  b   c \n d\n\n", "don't they're 'tis x's'. _a_ b5 5b ½5 ×a\x85b é中 (so)\x1c...  \n",
+               "same", "same"])
 
 
 @pytest.mark.parametrize("length", [0, 1, 511, 512, 513, 3000])

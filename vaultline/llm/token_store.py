@@ -34,8 +34,9 @@ SHARD_TOKENS = 1 << 21
 READ_SLICE = 4096
 REMEMBERED_RUNS = 200_000
 FREQUENT_LENGTH = 16
-#: White space with the signs behind it: the vocabulary's split pattern never joins a sign to the space after it.
-RUNS = re.compile(r"\s*\S+|\s+")
+#: Runs that can be encoded on their own, with the white space before them: words up to the next sign, the signs that end
+#: a word, or all up to the next white space.  The vocabulary's split pattern never joins what is cut here.
+RUNS = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ʯ]+(?![^\x00-/:-@\[-`{-\x7f])|[!-/:-@\[-`{-~]+(?!\S)|\s*\S+|\s+")
 
 SHARD = pa.schema([("part", pa.int32()), ("shard_start", pa.int64()), ("n_tokens", pa.int64()),
                    ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())),
