@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 from vaultline.operators.vault import insert_only_delta, satellite_delta
 from vaultline.plans.marts import MARTS
 from vaultline.plans.model import VAULT_TABLES, InsertOnly
-from vaultline.plans.warehouse import (LOG_SCHEMA, Warehouse, export_counts, load_and_export, load_day, raw_source,
-                                       stored_table)
-from vaultline.sources.feeds import read_raw
-from vaultline.sources.landing import read_table
+from vaultline.plans.warehouse import (export_counts, load_and_export, load_log, load_vault, open_warehouse, raw_source,
+                                       run_days)
+from vaultline.sources.feeds import CODE_LISTS, read_raw
 from vaultline.sources.sinks import export_dir, read_export
 
 DAYS = ["2024-03-01", "2024-03-02", "2024-03-03"]
 
 
+def counts(spark, wh):
+    return {n: spark.table(wh.name(n)).count() for n in VAULT_TABLES}
+
+
 def test_each_day_exports_the_marts_as_they_stood(spark, sf0001, tmp_dir):
-    wh = Warehouse(f"{tmp_dir}/wh")
+    wh = open_warehouse(spark, f"{tmp_dir}/wh", "daily_test", buckets=2)
     source = raw_source(spark, sf0001, f"{tmp_dir}/raw")
     load_and_export(spark, wh, DAYS, source)
 
@@ -24,33 +27,63 @@ def test_each_day_exports_the_marts_as_they_stood(spark, sf0001, tmp_dir):
         raw = read_raw(spark, sf0001, decl.feed).where(F.col("ingest_date") <= F.lit(DAYS[1]).cast("date"))
         return (insert_only_delta if isinstance(decl, InsertOnly) else satellite_delta)(decl, raw)
 
-    counts = {(r.mart, r.export_date.isoformat()): r.row_count for r in export_counts(spark, wh, DAYS).collect()}
-    assert len(counts) == len(MARTS) * len(DAYS)
+    exported = {(r.mart, r.export_date.isoformat()): r.row_count for r in export_counts(spark, wh, DAYS).collect()}
+    assert len(exported) == len(MARTS) * len(DAYS)
     for mart, build in MARTS.items():
         want = build(vault_on_middle_day).drop("load_date")
         got = read_export(spark, export_dir(wh.export, mart, DAYS[1]), build(vault_on_middle_day).schema).drop("load_date")
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
-        assert counts[mart, DAYS[1]] == want.count() > 0
+        assert exported[mart, DAYS[1]] == want.count() > 0
 
-    log = read_table(spark, wh.log, LOG_SCHEMA)
-    before = sorted(log.collect())
-    appended = {r.table_name: r.n for r in log.groupBy("table_name").agg(F.sum("rows_appended").alias("n")).collect()}
-    assert all(appended.get(n, 0) == stored_table(spark, wh, n).count() for n in VAULT_TABLES)
-    load_day(spark, wh, DAYS[-1], source, replay=True)
-    assert sorted(read_table(spark, wh.log, LOG_SCHEMA).collect()) == before
-    assert all(appended.get(n, 0) == stored_table(spark, wh, n).count() for n in VAULT_TABLES)
+    log, before = sorted(load_log(spark, wh).collect()), counts(spark, wh)
+    appended = {n: sum(r.rows_appended for r in log if r.table_name == n) for n in VAULT_TABLES}
+    assert appended == before
+    load_vault(spark, wh, DAYS[-1:], source, replay=True)
+    load_vault(spark, wh, DAYS, source)
+    assert sorted(load_log(spark, wh).collect()) == log and counts(spark, wh) == before
 
 
-def test_load_log_counts_keys_once(spark, tmp_dir):
+def test_a_stopped_run_goes_on(spark, tmp_dir):
     """Stores made up for the test: one sent twice in a batch, one unchanged, one new."""
     batches = {"2024-03-01": [(1, 7, 1), (1, 7, 1), (2, 8, 2)], "2024-03-02": [(1, 7, 1), (3, 9, 3)], "2024-03-03": [(1, 7, 1)]}
 
     def source(table, day):
+        if day == stop:
+            raise InterruptedError
         rows = [(*r, dt.date.fromisoformat(day), "store.csv") for r in batches[day]]
         return spark.createDataFrame(rows, "store_id long, manager_staff_id long, address_id long, ingest_date date, src_file string")
 
-    wh = Warehouse(f"{tmp_dir}/wh")
-    for day in batches:
-        load_day(spark, wh, day, source, tables=["hub_store", "sat_store"])
-    got = sorted((r.table_name, r.batch_date.day, r.keys_read, r.rows_appended) for r in read_table(spark, wh.log, LOG_SCHEMA).collect())
-    assert got == [(t, *row) for t in ("hub_store", "sat_store") for row in ((1, 2, 2), (2, 2, 1), (3, 1, 0))]
+    wh = open_warehouse(spark, f"{tmp_dir}/wh", "stopped_test")
+    tables = ["hub_store", "sat_store"]
+    for stop in ("2024-03-03", None, None):  # the first run loads two days and stops before it logs them
+        try:
+            load_vault(spark, wh, batches, source, tables)
+        except InterruptedError:
+            assert load_log(spark, wh).count() == 0 and spark.table(wh.name("sat_store")).count() == 3
+    got = sorted((r.table_name, r.batch_date.day, r.keys_read, r.rows_appended) for r in load_log(spark, wh).collect())
+    assert got == [(t, *row) for t in tables for row in ((1, 2, 2), (2, 2, 1), (3, 1, 0))]
+
+
+def test_a_load_moves_no_stored_row(spark, sf0001, tmp_dir):
+    wh = open_warehouse(spark, f"{tmp_dir}/wh", "plan_test", buckets=3)
+    batch = read_raw(spark, sf0001, "raw_rental")
+    for name, load in (("link_rental", insert_only_delta), ("sat_rental", satellite_delta)):
+        with_hint = load(VAULT_TABLES[name], batch, spark.table(wh.name(name)).hint("merge"))
+        plan = with_hint._jdf.queryExecution().executedPlan().toString()
+        stored_side = plan[:plan.index(f"plan_test.{name}")].splitlines()
+        assert not [line for line in stored_side[-6:] if "Exchange" in line], plan
+
+
+def test_run_days_on_landing_files(spark, sf0001, tmp_dir):
+    wh = open_warehouse(spark, f"{tmp_dir}/wh", "landing_test")
+    day = DAYS[0]
+    actors = read_raw(spark, sf0001, "raw_actor").where(F.col("ingest_date") == day)
+    codes = read_raw(spark, sf0001, "raw_codes").where(F.col("ingest_date") == day)
+    write = lambda df, feed: df.write.option("sep", "|").option("header", "true").csv(f"{tmp_dir}/landing/{feed}/{feed}_20240301.csv")
+    write(actors.select("actor_id", "first_name", "last_name"), "actor")
+    for feed in CODE_LISTS:
+        write(codes.where(F.col("feed") == feed).select("feed", "code_id", "name", "parent_id"), feed)
+    run_days(spark, wh, f"{tmp_dir}/landing", [day])
+    assert spark.table(wh.name("hub_actor")).count() == actors.select("actor_id").distinct().count() > 0
+    assert spark.table(wh.name("hub_city")).count() == codes.where("feed = 'city'").select("code_id").distinct().count() > 0
+    assert {r.table_name for r in load_log(spark, wh).collect()} >= {"hub_actor", "hub_city", "link_country__city"}

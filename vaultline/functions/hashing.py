@@ -54,3 +54,17 @@ def composite_hash(*cols, dtypes: list[DataType | None] | None = None) -> Column
 def hash_diff(*cols, dtypes: list[DataType | None] | None = None) -> Column:
     """Fingerprint of tracked attributes: equal exactly when the values are equal."""
     return composite_hash(*cols, dtypes=dtypes)
+
+
+def key_sql(expr: str) -> str:
+    """``hash_key`` as SQL text."""
+    return f"sha2(cast({expr} as string), 256)"
+
+
+def fingerprint_sql(fields: list[tuple[str, str]]) -> str:
+    """``composite_hash`` of (expression, type) pairs as SQL text."""
+    texts = {"double": "cast(cast({} as decimal(18, 2)) as string)", "timestamp": f"date_format({{}}, '{TS_FORMAT}')",
+             "date": "date_format({}, 'yyyy-MM-dd')"}
+    parts = [texts.get(kind, "cast({} as string)").format(expr) for expr, kind in fields]
+    encoded = ", ".join(f"if({t} is null, 'N', concat(char_length({t}), ':', {t}))" for t in parts)
+    return f"sha2(concat_ws('|', {encoded}), 256)"

@@ -10,22 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``order`` holds column names or other SQL expressions over them."""
     rest = [c for c in df.columns if c not in keys]
-    fields, named = [], set()
-    for i, o in enumerate(order):
-        if isinstance(o, str) and o in rest and o not in named:
-            fields.append(F.col(o))
-            named.add(o)
-        else:
-            fields.append((F.col(o) if isinstance(o, str) else o).alias(f"_o{i}"))
-    fields += [F.col(c) for c in rest if c not in named]
-    w = F.min(F.struct(*fields)).alias("_w")
-    return df.groupBy(*keys).agg(w).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in rest])
+    named = [c for c in dict.fromkeys(order) if c in rest]
+    fields = [f"`{o}`" if o in named else f"{o} as _o{i}" for i, o in enumerate(dict.fromkeys(order))]
+    fields += [f"`{c}`" for c in rest if c not in named]
+    return (df.groupBy(*keys).agg(F.expr(f"min(struct({', '.join(fields)}))").alias("_w"))
+            .selectExpr(*[f"`{k}`" for k in keys], *[f"_w.`{c}` as `{c}`" for c in rest]))
 
 
 def smallest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
@@ -48,7 +44,7 @@ def latest_batch_row(df: DataFrame, keys: Sequence[str], order: Sequence[str] |
     """One row per key from the latest batch holding it; ties go to the smallest row."""
     rest = [c for c in df.columns if c not in keys and c != batch_col]
     cols = list(order) if order is not None else rest
-    newest_first = -F.unix_date(F.col(batch_col))
+    newest_first = f"-unix_date(`{batch_col}`)"
     return _pick(df, keys, [newest_first, *cols])
 
 

@@ -7,8 +7,8 @@ date order, so a backfill and a daily load share one plan:
 
 * insert-only tables (hubs and links): a key gets one row, from the first
   batch holding it; within that batch the smallest source row wins;
-* satellites: per key and batch the smallest tracked values win, and a
-  version is appended when they differ from the key's latest version.
+* satellites: per key and batch one row counts, and a version is appended
+  when its tracked values differ from the key's latest version.
 
 Failures are raised inside the plan with ``raise_error`` so that a bad batch
 fails the write job and nothing of it is committed.
@@ -18,65 +18,57 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from vaultline.functions.hashing import hash_diff
-from vaultline.functions.scalars import batch_load_time
+from vaultline.functions.hashing import fingerprint_sql
 from vaultline.operators.dedup import first_batch_row, smallest_row
 from vaultline.plans.model import InsertOnly, Satellite
 
 
-def _conform(df: DataFrame, schema_ddl: str) -> DataFrame:
-    """Select the declared columns in order, cast to their declared types."""
-    from pyspark.sql.types import StructType
-    st = StructType.fromDDL(schema_ddl)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in st.fields])
+def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
+    """The declared columns in order and in their declared types; a column that ``df`` lacks is NULL."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    present = set(df.columns)
+    return df.selectExpr(*[f"cast({f'`{f.name}`' if f.name in present else 'null'} as {f.dataType.simpleString()}) as `{f.name}`"
+                           for f in schema.fields])
 
 
-def _own_key(decl, key_col):
+def _own_key(decl: InsertOnly | Satellite) -> str:
+    """The key column as SQL text; a NULL own key fails the load."""
     if not decl.fail_on_null_key:
-        return key_col
-    null_id = None
-    for c in decl.match:
-        cond = F.col(c).isNull()
-        null_id = cond if null_id is None else (null_id | cond)
-    msg = F.concat(F.lit(f"{decl.name}: NULL own key in batch "), F.coalesce(F.col("src_file"), F.lit("?")))
-    return F.when(null_id, F.raise_error(msg)).otherwise(key_col)
+        return f"{decl.key.sql} as {decl.key.name}"
+    null = " or ".join(f"{c} is null" for c in decl.match)
+    message = f"concat('{decl.name}: NULL own key in batch ', coalesce(src_file, '?'))"
+    return f"if({null}, raise_error({message}), {decl.key.sql}) as {decl.key.name}"
 
 
 def insert_only_delta(decl: InsertOnly, batches: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Rows to append to a hub or link from one or more batches of its feed."""
     src = decl.source(batches)
     if decl.skip_null_match:
-        for c in decl.match:
-            src = src.where(F.col(c).isNotNull())
-    winners = first_batch_row(src, list(decl.match), order=decl.tie_break())
-    staged = winners.select(
-        _own_key(decl, decl.key.expr()).alias(decl.key.name),
-        *[a.expr().alias(a.name) for a in decl.payload],
-        F.col("src_file").alias("rec_src"),
-        batch_load_time("ingest_date").alias("load_date"),
-    )
+        src = src.where(" and ".join(f"{c} is not null" for c in decl.match))
+    staged = first_batch_row(src, decl.match, order=decl.order).selectExpr(
+        _own_key(decl), *[f"{a.sql} as {a.name}" for a in decl.payload],
+        "src_file as rec_src", "to_timestamp(ingest_date) as load_date")
     if stored is not None:
-        staged = staged.join(stored.select(decl.match_key).distinct(), decl.match_key, "left_anti")
-    return _conform(staged, decl.schema)
+        staged = staged.join(stored.select(decl.match_key), decl.match_key, "left_anti")
+    return conform(staged, decl.schema)
 
 
 def staged_versions(decl: Satellite, batches: DataFrame) -> DataFrame:
     """One candidate version per key and batch, with its fingerprint."""
     src = decl.source(batches)
-    tracked = src.select(
-        *decl.match, "ingest_date", "src_file",
-        *[a.compare_expr().alias(a.name) for a in decl.tracked],
-    )
-    per_batch = smallest_row(tracked, [*decl.match, "ingest_date"], order=[a.name for a in decl.tracked])
-    return per_batch.select(
-        _own_key(decl, decl.key.expr()).alias(decl.key.name),
-        *[a.store_expr(F.col(a.name)).alias(a.name) for a in decl.tracked],
-        hash_diff(*[F.col(a.name) for a in decl.tracked],
-                  dtypes=[a.compare_type() for a in decl.tracked]).alias("hash_diff"),
-        F.col("src_file").alias("rec_src"),
-        batch_load_time("ingest_date").alias("start_date"),
-    )
+    key = [*decl.match, "ingest_date"]
+    if decl.order:
+        src = smallest_row(src.select(*key, *decl.order, "src_file"), key, order=decl.order)
+    per_batch = src.selectExpr(*key, "src_file", *[f"{a.compared_sql} as {a.name}" for a in decl.tracked])
+    if not decl.order:
+        per_batch = smallest_row(per_batch, key, order=[a.name for a in decl.tracked])
+    return per_batch.selectExpr(
+        _own_key(decl), *[a.name for a in decl.tracked],
+        fingerprint_sql([(a.name, "string" if a.money else a.dtype) for a in decl.tracked]) + " as hash_diff",
+        "src_file as rec_src", "to_timestamp(ingest_date) as start_date")
 
 
 def satellite_delta(decl: Satellite, batches: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -87,32 +79,28 @@ def satellite_delta(decl: Satellite, batches: DataFrame, stored: DataFrame | Non
     if stored is None:
         prev = F.lag("hash_diff").over(by_key)
         out = cand.withColumn("_prev", prev).where(F.col("_prev").isNull() | (F.col("_prev") != F.col("hash_diff")))
-        return _conform(out, decl.version_schema)
-    latest = (stored.groupBy(key)
-              .agg(F.max(F.struct("start_date", "hash_diff")).alias("_l"))
-              .select(key, F.col("_l.start_date").alias("_last_start"), F.col("_l.hash_diff").alias("_last_hash")))
-    joined = cand.join(latest, key, "left")
-    known = F.coalesce(F.col("start_date") == F.col("_last_start"), F.lit(False))
-    stale = F.coalesce((F.col("start_date") < F.col("_last_start"))
-                       | known & (F.col("hash_diff") != F.col("_last_hash")), F.lit(False))
-    msg = F.concat(F.lit(f"{decl.name}: batch "), F.col("rec_src"),
-                   F.lit(" is older than the key's latest version"))
-    fresh = joined.where(F.when(stale, F.raise_error(msg)).otherwise(~known))
+        return conform(out, decl.version_schema)
+    latest = (stored.groupBy(key).agg(F.expr("max(struct(start_date, hash_diff))").alias("_l"))
+              .selectExpr(key, "_l.start_date as _last_start", "_l.hash_diff as _last_hash"))
+    message = f"concat('{decl.name}: batch ', rec_src, ' is older than the key\\'s latest version')"
+    fresh = cand.join(latest, key, "left").where(f"""case
+        when start_date < _last_start or start_date = _last_start and hash_diff != _last_hash then raise_error({message})
+        else not start_date <=> _last_start end""")
     prev = F.coalesce(F.lag("hash_diff").over(by_key), F.col("_last_hash"))
     out = fresh.withColumn("_prev", prev).where(F.col("_prev").isNull() | (F.col("_prev") != F.col("hash_diff")))
-    return _conform(out, decl.version_schema)
+    return conform(out, decl.version_schema)
 
 
 def satellite_history(decl: Satellite, versions: DataFrame) -> DataFrame:
     """The satellite with validity intervals: end_date is the key's next start_date."""
     by_key = Window.partitionBy(decl.key.name).orderBy("start_date")
     out = versions.withColumn("end_date", F.lead("start_date").over(by_key))
-    return _conform(out, decl.schema)
+    return conform(out, decl.schema)
 
 
 def current_versions(decl: Satellite, versions: DataFrame) -> DataFrame:
     """Each key's open version (largest start_date), by a partial-aggregating max."""
     key = decl.key.name
     rest = [c for c in versions.columns if c not in (key, "start_date", "end_date")]
-    latest = versions.groupBy(key).agg(F.max(F.struct("start_date", *rest)).alias("_v"))
-    return latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in rest], F.col("_v.start_date").alias("start_date"))
+    latest = versions.groupBy(key).agg(F.expr(f"max(struct(start_date, {', '.join(rest)}))").alias("_v"))
+    return latest.selectExpr(key, *[f"_v.{c} as {c}" for c in (*rest, "start_date")])

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.functions.scalars import MONEY, active_flag, month_bucket
+from vaultline.functions.scalars import active_flag, month_bucket
 from vaultline.operators.vault import current_versions
 from vaultline.plans.model import VAULT_TABLES
 
@@ -34,9 +34,8 @@ def _copy_dimension(vault: Vault) -> DataFrame:
     at_store = _current(vault, "sat_inventory").select("inventory_key", "store_key")
     store = vault("hub_store").select("store_key", "store_id")
     manager = _current(vault, "sat_store").select("store_key", "manager_staff_key")
-    staff = vault("hub_staff").select(F.col("staff_key").alias("manager_staff_key"),
-                                      F.col("first_name").alias("manager_first_name"),
-                                      F.col("last_name").alias("manager_last_name"))
+    staff = vault("hub_staff").selectExpr("staff_key as manager_staff_key", "first_name as manager_first_name",
+                                          "last_name as manager_last_name")
     return (inv.join(film, "film_key", "left")
             .join(at_store, "inventory_key", "left")
             .join(store, "store_key", "left")
@@ -59,8 +58,7 @@ def most_rented_movies_mart(vault: Vault, load_ts=None) -> DataFrame:
                   .join(vault("hub_category").select("category_key", "category"), "category_key", "left")
                   .select("film_key", "category"))
     copies = _copy_dimension(vault).join(categories, "film_key", "left")
-    clerk = vault("hub_staff").select("staff_key", F.col("first_name").alias("staff_first_name"),
-                                      F.col("last_name").alias("staff_last_name"))
+    clerk = vault("hub_staff").selectExpr("staff_key", "first_name as staff_first_name", "last_name as staff_last_name")
     out = (vault("link_rental").select("rental_date", "inventory_key", "staff_key")
            .join(copies, "inventory_key", "left").join(clerk, "staff_key", "left"))
     return out.select(*MOVIES_COLUMNS, _stamp(load_ts).alias("load_date"))
@@ -78,7 +76,7 @@ def vip_clients_mart(vault: Vault, load_ts=None, ordered: bool = True) -> DataFr
     so a customer with a huge share of payments is combined map-side), then
     enriched and regrouped by the descriptive columns.
     """
-    pay = vault("link_payment").select("customer_key", "rental_key", F.col("amount").cast(MONEY).alias("amount"))
+    pay = vault("link_payment").selectExpr("customer_key", "rental_key", "cast(amount as decimal(18, 2)) as amount")
     rent = vault("link_rental").select("rental_key", month_bucket("rental_date").alias("date"))
     spend = (pay.join(rent, "rental_key", "inner")
              .groupBy("customer_key", "date").agg(F.sum("amount").alias("amount")))

@@ -8,51 +8,38 @@ the length-prefixed encoding of ``composite_hash``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructType
 
-from vaultline.functions.hashing import composite_hash, hash_key
-from vaultline.functions.scalars import MONEY
-
-
-def _type(ddl: str) -> DataType:
-    return StructType.fromDDL(f"x {ddl}").fields[0].dataType
+from vaultline.functions.hashing import fingerprint_sql, key_sql
 
 
 @dataclass(frozen=True)
 class Attr:
-    """One output column: its name, how it is computed from the feed, its type."""
+    """One output column: its name, the SQL text that computes it from the feed, its type."""
     name: str
-    expr: Callable[[], Column]
+    sql: str
     dtype: str = "string"
     money: bool = False
 
-    def compare_expr(self) -> Column:
+    @property
+    def compared_sql(self) -> str:
         """The value as compared and fingerprinted (money at two decimals)."""
-        e = self.expr()
-        return e.cast(MONEY) if self.money else e.cast(_type(self.dtype))
-
-    def compare_type(self) -> DataType:
-        return DecimalType(18, 2) if self.money else _type(self.dtype)
-
-    def store_expr(self, c: Column) -> Column:
-        return c.cast(_type(self.dtype))
+        return f"cast({self.sql} as {'decimal(18, 2)' if self.money else self.dtype})"
 
 
 def col(name: str, out: str | None = None, dtype: str = "string", money: bool = False) -> Attr:
-    return Attr(out or name, lambda: F.col(name), dtype, money)
+    return Attr(out or name, name, dtype, money)
 
 
 def hashed(src: str, out: str) -> Attr:
-    return Attr(out, lambda: hash_key(src), "string")
+    return Attr(out, key_sql(src))
 
 
 def pair_hash(a: str, b: str, out: str) -> Attr:
-    return Attr(out, lambda: composite_hash(F.col(a).cast("bigint"), F.col(b).cast("bigint")), "string")
+    return Attr(out, fingerprint_sql([(a, "bigint"), (b, "bigint")]))
 
 
 def _ddl(attrs) -> str:
@@ -81,26 +68,24 @@ class InsertOnly:
     def source(self, batches: DataFrame) -> DataFrame:
         return batches.where(F.col("feed") == self.code_list) if self.code_list else batches
 
-    def tie_break(self):
-        return list(self.order) if self.order else None
-
     @property
     def schema(self) -> str:
         return f"{self.key.name} string, {_ddl(self.payload)}, rec_src string, load_date timestamp"
 
-    @property
-    def key_columns(self) -> tuple[str, ...]:
-        return (self.match_key,)
-
 
 @dataclass(frozen=True)
 class Satellite:
-    """Versioned attributes of a key; a new version whenever they change."""
+    """Versioned attributes of a key; a new version whenever they change.
+
+    Of a key's rows in one batch the smallest counts: by its tracked values as
+    stored or, where ``order`` names feed columns, by these.
+    """
     name: str
     feed: str
     match: tuple[str, ...]
     key: Attr
     tracked: tuple[Attr, ...]
+    order: tuple[str, ...] | None = None
     code_list: str | None = None
     fail_on_null_key: bool = True
     kind: str = "sat"
@@ -117,10 +102,6 @@ class Satellite:
     def schema(self) -> str:
         return self.version_schema + ", end_date timestamp"
 
-    @property
-    def key_columns(self) -> tuple[str, ...]:
-        return (self.key.name, "start_date")
-
 
 def _code_hub(name: str, code_list: str, payload: tuple[Attr, ...]) -> InsertOnly:
     return InsertOnly(name, "hub", "raw_codes", ("code_id",), hashed("code_id", f"{code_list}_key"),
@@ -150,7 +131,7 @@ LINKS: tuple[InsertOnly, ...] = (
     InsertOnly("link_film__actor", "link", "raw_film_actor", ("film_id", "actor_id"),
                pair_hash("film_id", "actor_id", "film__actor_key"),
                (hashed("film_id", "film_key"), hashed("actor_id", "actor_key"),
-                Attr("hash_diff", lambda: F.lit(None).cast("string")))),
+                Attr("hash_diff", "null"))),
     InsertOnly("link_film__category", "link", "raw_film_category", ("film_id", "category_id"),
                pair_hash("film_id", "category_id", "film__category_key"),
                (hashed("film_id", "film_key"), hashed("category_id", "category_key"))),
@@ -183,7 +164,8 @@ SATELLITES: tuple[Satellite, ...] = (
                col("special_features"), col("fulltext", "full_text"))),
     Satellite("sat_customer", "raw_customer", ("customer_id",), hashed("customer_id", "customer_key"),
               (hashed("store_id", "store_key"), col("email"), hashed("address_id", "address_key"),
-               col("activebool", "active_bool"), col("active", dtype="int"))),
+               col("activebool", "active_bool"), col("active", dtype="int")),
+              order=("store_id", "first_name", "last_name", "email", "address_id", "activebool", "create_date", "active")),
     Satellite("sat_store", "raw_store", ("store_id",), hashed("store_id", "store_key"),
               (hashed("manager_staff_id", "manager_staff_key"), hashed("address_id", "address_key"))),
     Satellite("sat_staff", "raw_staff", ("staff_id",), hashed("staff_id", "staff_key"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Looking up the caller's line for every column operation takes longer than planning a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -53,6 +57,24 @@ def apply_runtime_conf(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
 
 
+@contextmanager
+def interpreted(spark: SparkSession) -> Iterator[None]:
+    """Run jobs without compiling code for them.
+
+    A walk through many small daily batches starts thousands of jobs of some
+    milliseconds each, for which compiling takes most of the time.
+    """
+    settings = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
