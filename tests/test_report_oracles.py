@@ -1,7 +1,7 @@
 import pytest
 
 from tests.compare import duck, duck_rows, spark_rows
-from vaultline.plans import analytics, audits
+from vaultline.plans import analytics, audits, star
 from vaultline.plans import sql as ref_sql
 
 QUERIES = {
@@ -11,6 +11,7 @@ QUERIES = {
     "never_rented_copies": analytics.never_rented_copies,
     "late_arrival_report": analytics.late_arrival_report,
     "foreign_key_audit": audits.foreign_key_audit,
+    "rental_star_schema": star.rental_star_schema,
 }
 
 
