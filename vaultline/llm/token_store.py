@@ -20,6 +20,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ VOCABULARY = "byte_bpe_50k.json"
 BLOCK_BITS = 512
 SHARD_TOKENS = 1 << 21
 READ_SLICE = 4096
-REMEMBERED_RUNS = 200_000
+REMEMBERED_RUNS = 400_000
 FREQUENT_LENGTH = 16
 #: Runs that can be encoded on their own, with the white space before them: words up to the next sign, the signs that end
 #: a word, or all up to the next white space.  The vocabulary's split pattern never joins what is cut here.
@@ -45,6 +46,10 @@ SHARD_SCHEMA = ("part int, shard_start long, n_tokens long, doc_ids array<long>,
                 "zeros array<long>, planes array<binary>, ranks array<binary>")
 
 
+def _smallest_type(bits: int) -> type:
+    return np.uint16 if bits <= 16 else np.uint32
+
+
 class WaveletMatrix:
     """A sequence of small numbers as bit-planes, each with the number of ones ahead of every block."""
 
@@ -54,6 +59,7 @@ class WaveletMatrix:
     @classmethod
     def of(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         zeros, planes, ranks = [], [], []
+        ids = ids.astype(_smallest_type(bits))
         for level in reversed(range(bits)):
             ones = (ids >> level & 1).astype(bool)
             packed = np.packbits(np.pad(ones, (0, -len(ones) % BLOCK_BITS)), bitorder="little")
@@ -125,12 +131,13 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence."""
-        found = np.zeros(self.length, np.uint32)
+        kind = _smallest_type(len(self.zeros))
+        found = np.zeros(self.length, kind)
         for level in reversed(range(len(self.zeros))):
             ones = np.unpackbits(np.frombuffer(self.planes[level], np.uint8), count=self.length, bitorder="little").astype(bool)
             zeros, above = self.zeros[level], np.empty_like(found)
             above[~ones] = found[:zeros]
-            above[ones] = found[zeros:] | np.uint32(1 << (len(self.zeros) - 1 - level))
+            above[ones] = found[zeros:] | kind(1 << (len(self.zeros) - 1 - level))
             found = above
         return found
 
@@ -146,7 +153,8 @@ class _Encoder(dict):
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, run: str) -> bytes:
         ids = self._encode(run)
