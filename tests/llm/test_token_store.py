@@ -4,7 +4,6 @@ from zlib import crc32
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vaultline.llm.queries import token_file_digests
