@@ -204,7 +204,7 @@ def film_payback(spark: SparkSession, root: str) -> DataFrame:
                .join(copies, "inventory_id", "inner")
                .groupBy("film_id").agg(F.sum("amount").alias("revenue")))
     n_copies = copies.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
-    films = cur.films().select("film_id", F.col("replacement_cost").cast(MONEY).alias("cost"))
+    films = cur.films("film_id", "replacement_cost").select("film_id", F.col("replacement_cost").cast(MONEY).alias("cost"))
     out = films.join(revenue, "film_id", "left").join(n_copies, "film_id", "left")
     rev = F.coalesce("revenue", F.lit(0).cast(MONEY))
     n = F.coalesce("copies", F.lit(0)).cast("bigint")

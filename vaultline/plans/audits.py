@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.functions.hashing import hash_diff
 from vaultline.functions.scalars import feed_of
 from vaultline.session import run_dir
 from vaultline.sources.feeds import FEED_KEYS, FEED_SCHEMAS, feed_columns, read_raw
@@ -98,7 +97,8 @@ def primary_key_audit(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for feed, key in FEED_KEYS.items():
         df = read_raw(spark, root, feed)
-        full = hash_diff(*feed_columns(feed))  # a fingerprint, so that long texts and pictures stay where they are
+        # A fingerprint, so that long texts and pictures stay where they are; it skips NULLs, hence their places.
+        full = F.xxhash64(*feed_columns(feed), *[F.col(c).isNull() for c in feed_columns(feed)])
         any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key])
         g = (df.groupBy("ingest_date", *key)
              .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(full).alias("versions"),
