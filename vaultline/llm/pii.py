@@ -16,9 +16,12 @@ Everything here is made of built-in Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultline.operators.components import connected_components
 from vaultline.session import stored
 
 # Each kind starts where its first run of characters starts, or where the last match ended;
@@ -35,28 +38,57 @@ HINT = "hint"
 KINDS = (*PATTERNS, HINT)
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 NOT_WORD = r"[^\p{L}\p{N}]+"
-SPANS = "array<struct<start: int, kind_no: int, end: int, value: string>>"
+SPANS = "array<struct<start: int, kind_no: int, end: int>>"
+FOUND = "array<struct<start: int, kind_no: int, end: int, value: string, before: string, after: string>>"
 CONTEXT_WORDS = 5
 CONTEXT_CHARS = 100
 LEAST_LETTERS = 3
-MOST_SHARED_WORDS = 3
+BLOCK = 256  # matches handled at once: adding to an array copies it, and finding a place in a text counts from its start
+SHINGLE_WORDS = 5
+BANDS, BAND_HASHES = 8, 3
+# Texts that share 0.8 of their shingles agree in 19 of 24 smallest hashes on average.
+LEAST_EQUAL = 17
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _starts(size: Column) -> Column:
+    return F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(BLOCK))
 
 
 def _places(text: Column, pattern: Column, kind_no: int) -> Column:
-    """All matches of a pattern with start and end in characters.
+    """All matches of a pattern with start and end in characters and the text around them.
 
-    The text is cut at the matches; lengths of gaps and matches add up to the places.
+    The text is cut at the matches; lengths of gaps and matches add up to the
+    places, first within blocks of matches, then over the blocks.
     """
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("hit"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
-
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        span = F.struct(start.alias("start"), F.lit(kind_no).alias("kind_no"), end.alias("end"), pair["hit"].alias("value"))
-        return F.when(pair["hit"].isNull(), state).otherwise(
+    hits = F.regexp_extract_all(text, pattern, F.lit(0))
+    parts = _bound(F.split(text, pattern, -1), lambda gaps: F.arrays_zip(
+        gaps.alias("gap"), hits.alias("hit"), F.slice(gaps, F.lit(2), F.size(gaps)).alias("next")))
+    near = F.lit(CONTEXT_CHARS)
+
+    def add(state: Column, part: Column) -> Column:
+        start = state["at"] + F.length(part["gap"])
+        end = start + F.length(part["hit"])
+        span = F.struct(start.alias("start"), F.lit(kind_no).alias("kind_no"), end.alias("end"), part["hit"].alias("value"),
+                        F.right(part["gap"], near).alias("before"), F.left(part["next"], near).alias("after"))
+        return F.when(part["hit"].isNull(), state).otherwise(
             F.struct(end.alias("at"), F.array_append(state["found"], span).alias("found")))
-    return F.aggregate(pairs, empty, add, lambda state: state["found"])
+
+    def shift(state: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), s["kind_no"], (s["end"] + state["at"]).alias("end"), s["value"],
+            s["before"], s["after"]))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.array_append(state["found"], moved).alias("found"))
+
+    def from_zero(found_type: str) -> Column:
+        return F.struct(F.lit(0).alias("at"), F.array().cast(found_type).alias("found"))
+    blocks = _bound(parts, lambda all_parts: F.transform(_starts(F.size(all_parts)), lambda first: F.aggregate(
+        F.slice(all_parts, first + 1, F.lit(BLOCK)), from_zero(FOUND), add)))
+    return F.aggregate(blocks, from_zero(f"array<{FOUND}>"), shift, lambda state: F.flatten(state["found"]))
 
 
 def _valid(kind: str):
@@ -76,9 +108,8 @@ def _of_kind(no: int):
     return lambda span: span["kind_no"] == no
 
 
-def personal_spans(text: Column) -> Column:
-    """Addresses and numbers in a text by start, then kind; an empty array for NULL."""
-    none = F.array().cast(SPANS)
+def _found(text: Column) -> Column:
+    none = F.array().cast(FOUND)
     found = []
     for no, (kind, pattern) in enumerate(PATTERNS.items()):
         may_hold = text.rlike("[0-9]") if kind != "email" else F.lit(True)
@@ -89,71 +120,102 @@ def personal_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def _only_places(found: Column) -> Column:
+    return F.transform(found, lambda s: F.struct(s["start"], s["kind_no"], s["end"])).cast(SPANS)
+
+
+def personal_spans(text: Column) -> Column:
+    """Addresses and numbers in a text by start, then kind; an empty array for NULL."""
+    return _only_places(_found(text))
+
+
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), NOT_WORD), lambda w: F.length(w) >= LEAST_LETTERS)
 
 
-def _context(text: Column, span: Column) -> Column:
-    """The words next to a span; words cut by the edge of the window are left out."""
-    before = F.split(F.lower(F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                                         F.least(span["start"], F.lit(CONTEXT_CHARS)))), NOT_WORD)
-    after = F.split(F.lower(F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))), NOT_WORD)
+def _context(span: Column) -> Column:
+    """The words next to a span, up to the next one of its kind; words that the window may cut are left out."""
+    before, after = (F.split(F.lower(span[side]), NOT_WORD) for side in ("before", "after"))
     near = F.concat(F.slice(before, F.greatest(F.size(before) - CONTEXT_WORDS, F.lit(2)), CONTEXT_WORDS + 1),
                     F.slice(after, 1, F.least(F.size(after) - 1, F.lit(CONTEXT_WORDS + 1))))
     return F.array_sort(F.array_distinct(F.filter(near, lambda w: F.length(w) >= LEAST_LETTERS)))
 
 
-def disclosing_words(docs: DataFrame, spans: DataFrame, threshold: float = 0.95, least_contexts: int = 3) -> DataFrame:
+def text_versions(texts: DataFrame) -> DataFrame:
+    """Group near copies among ``texts`` (text_id, text): ``(node, component)`` for texts that have any.
+
+    Texts are compared by the smallest hashes of their five-word shingles.  In
+    each band of hashes, all texts that agree are compared with the first of them.
+    """
+    plain = F.regexp_replace(F.lower("text"), NOT_WORD, " ")
+    shingles = F.regexp_extract_all(plain, F.lit(rf"(?<!\S)(?=(\S++(?: \S++){{{SHINGLE_WORDS - 1}}}))"), F.lit(1))
+    least = [F.min(F.xxhash64(F.lit(i), "shingle")) for i in range(BANDS * BAND_HASHES)]
+    prints = stored(texts.select("text_id", F.explode(F.when(F.size(shingles) > 0, shingles).otherwise(F.array(plain)))
+                                 .alias("shingle")).groupBy("text_id").agg(F.array(*least).alias("print")), "pii-prints")
+    bands = F.array(*[F.xxhash64(F.lit(i), F.slice("print", i * BAND_HASHES + 1, BAND_HASHES)) for i in range(BANDS)])
+    banded = prints.select("text_id", "print", F.explode(bands).alias("band"))
+    firsts = banded.groupBy("band").agg(F.min(F.struct("text_id", "print")).alias("first"))
+    equal = F.size(F.filter(F.zip_with("print", "first.print", lambda a, b: a == b), lambda same: same))
+    links = banded.join(firsts, "band").where(equal >= LEAST_EQUAL).select("text_id", F.col("first.text_id").alias("first_id"))
+    return connected_components(links, "text_id", "first_id")
+
+
+def disclosing_words(docs: DataFrame, spans: DataFrame, threshold: float = 0.95, least_texts: int = 3) -> DataFrame:
     """Words (``term``) that disclose at least ``threshold`` of the information in some entity.
 
-    ``spans`` has the columns entity and context.  A word must stand beside
-    the entity in ``least_contexts`` different contexts.  If most of these
-    contexts have more than ``MOST_SHARED_WORDS`` other words in common, they
-    are versions of one text and prove nothing.
+    ``docs`` has the columns text_id and text, ``spans`` entity, text_id and
+    context.  A word must stand beside the entity in ``least_texts`` different
+    texts, where near copies count as one.  Words of a fixed contact line that
+    are also used elsewhere disclose little and stay.
     """
-    contexts = spans.groupBy("entity", "context").agg(F.count(F.lit(1)).alias("n"))
-    entities = contexts.groupBy("entity").agg(F.sum("n").alias("n_entity"))
-    beside = (contexts.select("entity", "n", F.explode("context").alias("term")).groupBy("entity", "term")
-              .agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("contexts"))
-              .where(F.col("contexts") >= least_contexts).join(entities, "entity"))
+    entities = spans.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    together = spans.select("entity", "text_id", F.explode("context").alias("term"))
+    beside = (together.groupBy("entity", "term", "text_id").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("texts"))
+              .where(F.col("texts") >= least_texts).join(entities, "entity"))
     terms = (docs.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term")
              .agg(F.count(F.lit(1)).alias("n_term")))
     total = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("chars")).first().chars / 6 + 2
     given = F.least(F.lit(1.0), F.col("n_both") / F.col("n_term"))
     information = -F.log(F.least(F.lit(0.5), F.col("n_entity") / F.lit(total)))
-    told = beside.join(terms, "term").where(1 + F.log(given) / information >= threshold).select("entity", "term", "contexts")
-    others = (told.join(contexts.select("entity", "context"), "entity").where(F.array_contains("context", F.col("term")))
-              .select("entity", "term", "contexts", F.explode("context").alias("other")).where("other != term")
-              .groupBy("entity", "term", "contexts", "other").agg(F.count(F.lit(1)).alias("n")))
-    shared = others.groupBy("entity", "term").agg(F.count_if(F.col("n") * 2 > F.col("contexts")).alias("shared"))
-    return shared.where(F.col("shared") <= MOST_SHARED_WORDS).select("term").distinct()
-
-
-def hint_spans(docs: DataFrame, **options) -> DataFrame | None:
-    """Places of disclosing words as ``doc_id`` and ``hints``; None if the corpus has no such word."""
-    text = F.col("text")
-    found = docs.select("doc_id", "text", personal_spans(text).alias("spans")).where(F.size("spans") > 0)
-    beside = stored(found.select(F.explode(F.transform("spans", lambda s: F.struct(
-        F.concat_ws(":", s["kind_no"], F.lower(s["value"])).alias("entity"), _context(text, s).alias("context"))))
-        .alias("s")).select("s.*"), "pii-contexts")
-    terms = stored(disclosing_words(docs, beside, **options), "pii-terms")
-    if terms.isEmpty():
-        return None
-    holding = (docs.select("doc_id", F.explode(F.array_distinct(_words(text))).alias("term")).join(terms, "term")
-               .groupBy("doc_id").agg(F.array_join(F.array_sort(F.collect_list("term")), "|").alias("terms")))
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("terms"), F.lit(r")(?![\p{L}\p{N}])"))
-    return docs.select("doc_id", "text").join(holding, "doc_id").select(
-        "doc_id", _places(text, pattern, KINDS.index(HINT)).alias("hints"))
+    told = stored(beside.join(terms, "term").where(1 + F.log(given) / information >= threshold).select("entity", "term"),
+                  "pii-told")
+    if told.isEmpty():
+        return told.select("term")
+    proofs = stored(together.join(told, ["entity", "term"]).distinct(), "pii-proofs")
+    versions = text_versions(docs.join(proofs.select("text_id").distinct(), "text_id", "left_semi"))
+    return (proofs.join(versions, F.col("text_id") == F.col("node"), "left")
+            .select("entity", "term", F.coalesce("component", "text_id").alias("text")).distinct()
+            .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= least_texts)
+            .select("term").distinct())
+
+
+def _disclosing_words_of(docs: DataFrame, **options) -> DataFrame:
+    found = docs.select("text_id", F.explode(_found(F.col("text"))).alias("s"))
+    spans = found.select(F.concat_ws(":", "s.kind_no", F.lower("s.value")).alias("entity"), "text_id",
+                         _context(F.col("s")).alias("context"))
+    return stored(disclosing_words(docs, stored(spans, "pii-contexts"), **options), "pii-terms")
 
 
 def _with_spans(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with the columns ``_base`` and ``_spans``, the latter with disclosing words."""
-    hints = hint_spans(docs.select("doc_id", "text"), **options)
-    based = docs.withColumn("_base", F.coalesce(personal_spans(F.col("text")), F.array().cast(SPANS)))
-    if hints is None:
-        return based.withColumn("_spans", F.col("_base"))
-    both = F.array_sort(F.concat("_base", F.coalesce("_hints", F.array().cast(SPANS))))
-    return based.join(hints.withColumnRenamed("hints", "_hints"), "doc_id", "left").withColumn("_spans", both).drop("_hints")
+    """Each row of ``docs`` as the struct ``row``, with its ``base`` spans and ``spans``, which add disclosing words.
+
+    Texts are told apart by their hash, so rows may repeat and ids may be NULL.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_id"))
+    text = F.col("row.text")
+    base = F.coalesce(personal_spans(text), F.array().cast(SPANS)).alias("base")
+    texts = docs.select(F.xxhash64("text").alias("text_id"), "text")
+    terms = _disclosing_words_of(texts, **options)
+    if terms.isEmpty():
+        return rows.select("row", base).withColumn("spans", F.col("base"))
+    holding = (texts.select("text_id", F.explode(F.array_distinct(_words(F.col("text")))).alias("term")).join(terms, "term")
+               .groupBy("text_id").agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("terms")))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("terms"), F.lit(r")(?![\p{L}\p{N}])"))
+    hints = F.when(F.col("terms").isNotNull(), _only_places(_places(text, pattern, KINDS.index(HINT))))
+    return (rows.join(holding, "text_id", "left")
+            .select("row", base, F.coalesce(hints, F.array().cast(SPANS)).alias("hints"))
+            .select("row", "base", F.array_sort(F.concat("base", "hints")).alias("spans")))
 
 
 def _listed(spans: str) -> Column:
@@ -169,28 +231,46 @@ def personal_data_report(docs: DataFrame, **options) -> DataFrame:
     disclosing words.  Every row gives a row; NULL and empty texts hold nothing.
     ``options`` are those of ``disclosing_words``.
     """
-    found = _with_spans(docs.select("doc_id", "text"), **options).select("doc_id", "_base", "_spans")
-    counts = [F.size(F.filter("_base", _of_kind(no))).cast("long").alias(f"n_{kind}") for no, kind in enumerate(PATTERNS)]
-    return found.select("doc_id", *counts, F.sha2(_listed("_base"), 256).alias("base_sha256"),
-                        _listed("_spans").alias("spans"))
+    found = _with_spans(docs.select("doc_id", "text"), **options).select("row.doc_id", "base", "spans")
+    counts = [F.size(F.filter("base", _of_kind(no))).cast("long").alias(f"n_{kind}") for no, kind in enumerate(PATTERNS)]
+    return found.select("doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"),
+                        _listed("spans").alias("spans"))
+
+
+def _generalised(text: Column, spans: Column) -> Column:
+    """The text with each span replaced by its kind in brackets."""
+    names = F.array(*map(F.lit, KINDS))
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def replace(piece: Column, offset: Column):
+        def add(state: Column, span: Column) -> Column:
+            start, end = span["start"] - offset, span["end"] - offset
+            part = F.concat(F.substring(piece, state["at"] + 1, start - state["at"]),
+                            F.lit("["), F.get(names, span["kind_no"]), F.lit("]"))
+            return F.when(start >= state["at"], F.struct(
+                end.alias("at"), F.array_append(state["parts"], part).alias("parts"))).otherwise(
+                F.struct(F.greatest(state["at"], end).alias("at"), state["parts"].alias("parts")))
+        return add
+
+    def add_block(state: Column, first: Column) -> Column:
+        block = F.slice(spans, first + 1, F.lit(BLOCK))
+        until = F.greatest(state["at"], F.array_max(F.transform(block, lambda s: s["end"])))
+        done = _bound(F.substring(text, state["at"] + 1, until - state["at"]), lambda piece: F.aggregate(
+            block, empty, replace(piece, state["at"]), lambda inner: F.array_join(inner["parts"], "")))
+        return F.struct(until.alias("at"), F.array_append(state["parts"], done).alias("parts"))
+    return F.aggregate(_starts(F.size(spans)), empty, add_block, lambda state: F.concat(
+        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
 
 
 def sanitised_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with personal data generalised to its kind, as in ``[email]``, and disclosing words to ``[hint]``.
 
     Of overlapping spans the first one names the kind.  ``n_chars`` follows
-    the text; NULL stays NULL; other columns are unchanged.
+    the text; NULL stays NULL; other columns are unchanged, whatever their
+    names.  Every row gives a row, repeated ones too.
     """
-    text, names = F.col("text"), F.array(*map(F.lit, KINDS))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def add(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        part = F.concat(gap, F.lit("["), F.get(names, span["kind_no"]), F.lit("]"))
-        return F.when(span["start"] >= state["at"], F.struct(
-            span["end"].alias("at"), F.array_append(state["parts"], part).alias("parts"))).otherwise(
-            F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["parts"].alias("parts")))
-    end = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
-    clean = F.when(F.size("_spans") == 0, text).otherwise(F.aggregate("_spans", empty, add, end))
-    return (_with_spans(docs, **options).withColumn("text", clean)
-            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    text = F.col("row.text")
+    clean = F.when(F.size("spans") == 0, text).otherwise(_generalised(text, F.col("spans")))
+    changed = _with_spans(docs, **options).select("row", clean.alias("clean"))
+    new = {"text": F.col("clean").alias("text"), "n_chars": F.length("clean").cast("long").alias("n_chars")}
+    return changed.select(*[new.get(c, F.col("row").getField(c).alias(c)) for c in docs.columns])
