@@ -45,9 +45,8 @@ CONTEXT_CHARS = 100
 LEAST_LETTERS = 3
 BLOCK = 256  # matches handled at once: adding to an array copies it, and finding a place in a text counts from its start
 SHINGLE_WORDS = 5
-BANDS, BAND_HASHES = 8, 3
-# Texts that share 0.8 of their shingles agree in 19 of 24 smallest hashes on average.
-LEAST_EQUAL = 17
+BANDS, BAND_HASHES = 12, 2
+LEAST_EQUAL = 12  # of 24 smallest hashes: texts with half of their shingles in common are no independent witnesses
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -142,7 +141,7 @@ def _context(span: Column) -> Column:
 
 
 def text_versions(texts: DataFrame) -> DataFrame:
-    """Group near copies among ``texts`` (text_id, text): ``(node, component)`` for texts that have any.
+    """Group versions of one text among ``texts`` (text_id, text): ``(node, component)`` for texts that have any.
 
     Texts are compared by the smallest hashes of their five-word shingles.  In
     each band of hashes, all texts that agree are compared with the first of them.
@@ -165,7 +164,7 @@ def disclosing_words(docs: DataFrame, spans: DataFrame, threshold: float = 0.95,
 
     ``docs`` has the columns text_id and text, ``spans`` entity, text_id and
     context.  A word must stand beside the entity in ``least_texts`` different
-    texts, where near copies count as one.  Words of a fixed contact line that
+    texts, where versions of one text count once.  Words of a fixed contact line that
     are also used elsewhere disclose little and stay.
     """
     entities = spans.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
