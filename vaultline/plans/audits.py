@@ -102,7 +102,7 @@ def primary_key_audit(spark: SparkSession, root: str) -> DataFrame:
         any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key])
         g = (df.groupBy("ingest_date", *key)
              .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(full).alias("versions"),
-                  F.first(feed_of("src_file")).alias("_feed_name"),
+                  F.min(feed_of("src_file")).alias("_feed_name"),
                   F.max(any_null.cast("int")).alias("_null")))
         parts.append(g.where((F.col("rows") > 1) | (F.col("_null") == 1))
                      .select(F.col("_feed_name").alias("feed"), "ingest_date", _key_text(list(key)).alias("key_text"),
