@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from vaultline.llm.simhash import candidate_keys, drop_near_copies, simhash_groups
+from vaultline.llm.simhash import candidate_keys, drop_near_copies, fingerprint_links, simhash_groups
 
 SCHEMA = "doc_id long, text string, key string, print int"
 
@@ -47,6 +47,14 @@ def test_near_fingerprints_share_a_key(max_bits):
         assert all(keys[0][i] & keys[1][i] for i in range(300))
 
 
+def test_keys_are_never_broadcast(spark, capsys):
+    prints = spark.range(8).toDF("print")
+    links = fingerprint_links(prints, 2)
+    links.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+    assert links.count() == 24
+
+
 def test_groups_match_pairwise_comparison(spark):
     base = " ".join(f"word{i % 37}x{i}" for i in range(400))
     rows = [(i, base + " Tail" * (i % 3)) for i in range(5, 12)]

@@ -131,8 +131,12 @@ def _keyed(max_bits: int):
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """All pairs ``(a, b)``, a < b, of the distinct fingerprints in ``prints.print`` at most ``max_bits`` bits apart."""
-    keyed = prints.select("print").mapInArrow(_keyed(max_bits), "key long, print long")
+    """All pairs ``(a, b)``, a < b, of the distinct fingerprints in ``prints.print`` at most ``max_bits`` bits apart.
+
+    A fingerprint gives some thirty keys, which Spark can't foresee: it would take the keys for a table small
+    enough to broadcast.  So both sides are sorted and merged.
+    """
+    keyed = prints.select("print").mapInArrow(_keyed(max_bits), "key long, print long").hint("merge")
     a, b = keyed.toDF("key", "a"), keyed.toDF("key", "b")
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
     return a.join(b, "key").where(near).select("a", "b").distinct()
