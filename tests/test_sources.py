@@ -65,3 +65,12 @@ def test_csv_scan_quarantines_bad_lines(spark, tmp_dir):
     assert [r.rental_id for r in rows] == [1, 2]
     assert rows[1].inventory_id is None and rows[1].customer_id == 8
     assert sorted(r.line.split("|")[0] for r in bad.collect()) == ["3", "4", "x"]
+
+
+def test_csv_scan_parses_each_line_once(spark, tmp_dir, capsys):
+    with open(os.path.join(tmp_dir, "a.csv"), "w") as f:
+        f.write("actor_id|first_name|last_name|ingest_date|src_file\n1|Ann|Lee|2024-03-01|a.csv\n")
+    for rows, count in zip(scan_feed_csv(spark, f"{tmp_dir}/*.csv", "raw_actor"), (1, 0)):
+        rows.explain()
+        assert capsys.readouterr().out.count("from_csv") == 1
+        assert rows.count() == count

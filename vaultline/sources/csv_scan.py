@@ -27,6 +27,15 @@ def _typed(text: Column, dtype) -> Column:
     return text.try_cast(dtype)
 
 
+def _once(value: Column) -> Column:
+    """``value`` as a column that is computed once per row.
+
+    Spark copies an ordinary column into every filter and column that uses
+    it, so parsing a line would be repeated for each of its fields.
+    """
+    return F.explode(F.array(value))
+
+
 def scan_feed_csv(spark: SparkSession, path: str, table: str, sep: str = "|",
                   schema: StructType | None = None) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantined lines) of the delimited files under ``path``."""
@@ -35,28 +44,26 @@ def scan_feed_csv(spark: SparkSession, path: str, table: str, sep: str = "|",
     lines = spark.read.text(path).select(F.col("value").alias("line"),
                                          F.col("_metadata.file_path").alias("file"))
     cells = F.split(F.col("line"), "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep)
-    is_header = F.array_sort(cells) == F.array_sort(F.array(*[F.lit(n) for n in names]))
+    # Any order of the names has the same length, so few other lines are split to tell.
+    is_header = ((F.length("line") == len(sep.join(names)))
+                 & (F.sort_array(cells) == F.array(*[F.lit(n) for n in sorted(names)])))
     headers = lines.where(is_header).groupBy("file").agg(F.first(cells).alias("header"))
     data = lines.where(~is_header & (F.length("line") > 0))
     positional = ", ".join(f"c{i} string" for i in range(len(names))) + ", wrong_length string"
     opts = {"sep": sep, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", "columnNameOfCorruptRecord": "wrong_length"}
-    parsed = data.join(headers, "file", "left").withColumn("_f", F.from_csv("line", positional, opts))
+    # One short row per file: broadcast, or all lines of a file would be gathered in one task.
+    parsed = (data.join(F.broadcast(headers), "file", "left")
+              .select("file", "line", "header", _once(F.from_csv("line", positional, opts)).alias("_f")))
     fields = F.array(*[F.col(f"_f.c{i}") for i in range(len(names))])
-    texts, typed, bad = {}, {}, []
-    for f in schema.fields:
-        t = F.element_at(fields, F.array_position("header", f.name).cast("int"))
-        t = F.when(t == "", F.lit(None)).otherwise(t)
-        v = _typed(t, f.dataType)
-        texts[f.name], typed[f.name] = t, v
-        bad.append(t.isNotNull() & v.isNull())
-    any_bad = F.col("header").isNull() | F.col("_f.wrong_length").isNotNull()
-    for b in bad:
-        any_bad = any_bad | b
-    flagged = parsed.withColumn("_bad", any_bad)
+    named = parsed.select("file", "line", F.col("_f.wrong_length").isNull().alias("_whole"),
+                          _once(F.map_from_arrays("header", fields)).alias("_text"))
+    text = {n: F.nullif(F.col("_text")[n], F.lit("")) for n in names}
+    typed = F.struct(*[_typed(text[f.name], f.dataType).alias(f.name) for f in schema.fields])
+    rows = named.select("file", "line", "_whole", "_text", _once(typed).alias("_row"))
+    fits = F.col("_text").isNotNull() & F.col("_whole")
     for n in names:
-        flagged = flagged.withColumn(f"_v_{n}", typed[n])
-    good = flagged.where(~F.col("_bad")).select(*[F.col(f"_v_{n}").alias(n) for n in names])
-    quarantine = flagged.where(F.col("_bad")).select(F.regexp_extract("file", r"([^/]+)$", 1).alias("file_name"),
-                                                     "file", "line")
+        fits = fits & (F.col(f"_row.{n}").isNotNull() | text[n].isNull())
+    good = rows.where(fits).select("_row.*")
+    quarantine = rows.where(~fits).select(F.regexp_extract("file", r"([^/]+)$", 1).alias("file_name"), "file", "line")
     return good, quarantine
