@@ -83,3 +83,12 @@ def test_whole_licence_texts_and_their_parts():
     for name in ("mit", "bsd", "isc", "unlicense"):
         for part in (Path(licences.__file__).parent / "licence_texts" / f"{name}.txt").read_text().split("\n\n"):
             assert notice_labels(part) == {name}, part
+
+
+def test_a_phrase_that_recurs_in_the_wording_does_not_hide_its_beginning():
+    head, tail = [b"h%d" % i for i in range(10)], [b"t%d" % i for i in range(30)]
+    again = [w for i in range(5) for w in (b"x%d" % i, b"a", b"b", b"c")]
+    wording = b" ".join([*head, b"a", b"b", b"c", *tail, *again]).decode()
+    text = [*head, b"-", b"a", b"b", b"c", b"-", *tail]
+    spans = LicenceAutomaton([], [(wording, "own")]).scan(text)
+    assert [(s.start, s.end, s.label) for s in spans] == [(0, len(text), "own")]

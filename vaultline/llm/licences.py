@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cache
-from itertools import product
+from itertools import product, takewhile
 from pathlib import Path
 
 import pyarrow as pa
@@ -221,8 +221,9 @@ class LicenceAutomaton:
                 size = min(length, at)
                 named = not self.names[k] or any(at - size <= a and b <= at for a, b in self.names[k])
                 own = chains.setdefault(k, [])
-                best = max((c for c in own[-4:] if 0 <= end - c[1] <= self.gap + size and c[2] < at <= c[2] + self.gap + size),
-                           key=lambda c: c[3], default=None)
+                # Chains are kept by their end, so those in reach are the last ones.
+                reach = takewhile(lambda c: end - c[1] <= self.gap + size, reversed(own))
+                best = max((c for c in reach if c[2] < at <= c[2] + self.gap + size), key=lambda c: c[3], default=None)
                 if best:
                     new = min(size, end - best[1], at - best[2])
                     own.append([best[0], end, at, best[3] + new, named or best[4]])
