@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.scalars import feed_of
-from vaultline.session import run_dir
+from vaultline.session import run_dir, settings
 from vaultline.sources.feeds import FEED_KEYS, FEED_SCHEMAS, feed_columns, read_raw
 
 
@@ -187,8 +187,10 @@ def flag_rentals(spark: SparkSession, root: str) -> DataFrame:
 def split_rentals(flagged: DataFrame, out_dir: str) -> None:
     """Write loadable rows and quarantined rows (with reasons) in one pass, split by ``status``."""
     status = F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("loadable"))
-    (flagged.withColumn("status", status)
-     .write.mode("overwrite").partitionBy("status").parquet(out_dir))
+    # A task keeps one file of each status open; otherwise it would sort all its rows by status first.
+    with settings(flagged.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+        (flagged.withColumn("status", status)
+         .write.mode("overwrite").partitionBy("status").parquet(out_dir))
 
 
 def rental_quarantine(spark: SparkSession, root: str) -> DataFrame:
