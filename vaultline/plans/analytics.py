@@ -217,22 +217,17 @@ def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Rentals and payments that do not reconcile, with the reason."""
     cur = Current(spark, root)
     pays = cur.payments().select("payment_id", "rental_id", "customer_id", "amount")
-    rentals = cur.rentals().select("rental_id", F.col("customer_id").alias("renter_id"))
+    rentals = cur.rentals("rental_id", "customer_id").withColumnRenamed("customer_id", "renter_id")
     per_rental = (pays.where(F.col("rental_id").isNotNull()).groupBy("rental_id")
                   .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast(MONEY)).alias("total")))
-    r = rentals.join(per_rental, "rental_id", "left")
-    unpaid = r.where(F.col("n").isNull()).select(F.lit("unpaid_rental").alias("kind"),
-                                                 F.col("rental_id").alias("id"),
-                                                 F.lit(None).cast("double").alias("amount"))
-    multiple = r.where(F.col("n") >= 2).select(F.lit("multiple_payments").alias("kind"),
-                                               F.col("rental_id").alias("id"),
-                                               F.col("total").cast("double").alias("amount"))
-    p = pays.join(rentals, "rental_id", "left")
-    orphan = p.where(F.col("renter_id").isNull()).select(F.lit("orphan_payment").alias("kind"),
-                                                         F.col("payment_id").alias("id"), "amount")
-    differs = p.where(F.col("renter_id").isNotNull() & ~F.col("customer_id").eqNullSafe(F.col("renter_id"))) \
-        .select(F.lit("payer_differs").alias("kind"), F.col("payment_id").alias("id"), "amount")
-    return unpaid.unionByName(multiple).unionByName(orphan).unionByName(differs)
+    # Each rental and each payment has one fault at most, so one pass over either finds them all.
+    of_rentals = rentals.join(per_rental, "rental_id", "left").selectExpr(
+        "case when n is null then 'unpaid_rental' when n >= 2 then 'multiple_payments' end as kind",
+        "rental_id as id", "cast(total as double) as amount")
+    of_payments = pays.join(rentals, "rental_id", "left").selectExpr(
+        "case when renter_id is null then 'orphan_payment' when not customer_id <=> renter_id then 'payer_differs' end as kind",
+        "payment_id as id", "amount")
+    return of_rentals.unionByName(of_payments).where("kind is not null")
 
 
 def never_rented_copies(spark: SparkSession, root: str) -> DataFrame:
