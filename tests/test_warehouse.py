@@ -74,6 +74,17 @@ def test_a_load_moves_no_stored_row(spark, sf0001, tmp_dir):
         assert not [line for line in stored_side[-6:] if "Exchange" in line], plan
 
 
+def test_a_load_holds_only_its_batch_in_memory(spark, sf0001, tmp_dir):
+    wh = open_warehouse(spark, f"{tmp_dir}/wh", "memory_test", buckets=3)
+    batch = read_raw(spark, sf0001, "raw_rental")
+    for name, load in (("link_rental", insert_only_delta), ("sat_rental", satellite_delta)):
+        plan = load(VAULT_TABLES[name], batch, spark.table(wh.name(name)))._jdf.queryExecution().executedPlan().toString()
+        join = next(line for line in plan.splitlines() if "Join" in line)
+        assert "ShuffledHashJoin" in join and "BuildLeft" in join, plan
+        stored_side = plan[plan.index(join):plan.index(f"memory_test.{name}")].splitlines()[-4:]
+        assert not [line for line in stored_side if "Sort " in line or "Aggregate" in line or "Exchange" in line], plan
+
+
 def test_run_days_on_landing_files(spark, sf0001, tmp_dir):
     wh = open_warehouse(spark, f"{tmp_dir}/wh", "landing_test")
     day = DAYS[0]
