@@ -7,7 +7,8 @@ from vaultline.plans.marts import MARTS
 from vaultline.plans.model import VAULT_TABLES, InsertOnly
 from vaultline.plans.warehouse import (export_counts, load_and_export, load_log, load_vault, open_warehouse, raw_source,
                                        run_days)
-from vaultline.sources.feeds import CODE_LISTS, read_raw
+from vaultline.session import daily_batches
+from vaultline.sources.feeds import CODE_LISTS, FEED_SCHEMAS, read_raw
 from vaultline.sources.sinks import export_dir, read_export
 
 DAYS = ["2024-03-01", "2024-03-02", "2024-03-03"]
@@ -85,6 +86,21 @@ def test_a_load_holds_only_its_batch_in_memory(spark, sf0001, tmp_dir):
         assert not [line for line in stored_side if "Sort " in line or "Aggregate" in line or "Exchange" in line], plan
 
 
+def test_small_tables_are_read_in_few_tasks(spark, tmp_dir):
+    spark.range(1000).repartition(40).write.parquet(f"{tmp_dir}/small")
+    partitions = lambda: spark.read.parquet(f"{tmp_dir}/small").rdd.getNumPartitions()
+    with daily_batches(spark, compiled=False):
+        assert partitions() == 1
+    assert partitions() > 1
+
+
+def test_each_feed_has_its_own_number_of_buckets(spark, tmp_dir):
+    buckets = {feed: 1 for feed in FEED_SCHEMAS} | {"raw_rental": 3}
+    wh = open_warehouse(spark, f"{tmp_dir}/wh", "buckets_test", buckets)
+    layout = lambda name: {r.col_name: r.data_type for r in spark.sql(f"describe extended {wh.name(name)}").collect()}["Num Buckets"]
+    assert (layout("link_rental"), layout("sat_rental"), layout("hub_store")) == ("3", "3", "1")
+
+
 def test_run_days_on_landing_files(spark, sf0001, tmp_dir):
     wh = open_warehouse(spark, f"{tmp_dir}/wh", "landing_test")
     day = DAYS[0]
