@@ -3,10 +3,14 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from vaultline.operators.asof import join_as_of
 from vaultline.operators.dedup import first_batch_row, latest_batch_row
 from vaultline.operators.ranking import global_dense_rank, global_ntile
 from vaultline.operators.sequence import with_previous
 from vaultline.operators.upsert import merge_latest
+from vaultline.operators.vault import satellite_delta
+from vaultline.plans.model import VAULT_TABLES
+from vaultline.sources.feeds import read_raw
 
 
 def test_latest_batch_row_takes_newest_then_smallest(spark):
@@ -55,3 +59,21 @@ def test_merge_latest_is_idempotent(spark):
     want = {(1, "c", d2), (2, "b", d1)}
     for t in (t2, t3, t4):
         assert {(r.id, r.v, r.updated_on) for r in t.collect()} == want
+
+
+def test_as_of_join_reads_no_fact_before_it_is_asked_for(spark):
+    versions = spark.createDataFrame([(1, "2024-03-01", "a"), (1, "2024-03-20", "b"), (1, "2024-05-02", "c"), (2, "2024-04-01", "d")],
+                                     "k int, start string, v string").withColumn("start_date", F.to_timestamp("start")).drop("start")
+    unread = spark.range(1).selectExpr("1 as k", "cast(raise_error('read too early') as timestamp) as at")
+    assert join_as_of(unread, versions, "k", "at").columns == ["k", "at", "v"]
+    facts = [(1, "2024-02-01", "a"), (1, "2024-03-20", "b"), (1, "2024-05-01", "b"), (1, "2030-01-01", "c"), (2, "2024-03-31", "d"),
+             (1, None, None), (3, "2024-04-01", None), (None, "2024-04-01", None)]
+    got = join_as_of(spark.createDataFrame(facts, "k int, day string, want string").withColumn("at", F.to_timestamp("day")),
+                     versions, "k", "at").collect()
+    assert len(got) == len(facts) and all(r.v == r.want for r in got)
+
+
+def test_versions_are_compared_before_they_are_hashed(spark, sf0001):
+    """Hashes of all batches would make up most of what moves between tasks."""
+    plan = satellite_delta(VAULT_TABLES["sat_rental"], read_raw(spark, sf0001, "raw_rental"))._jdf.queryExecution().executedPlan().toString()
+    assert "sha2" in plan[:plan.index("Window")] and "sha2" not in plan[plan.index("Window"):]
