@@ -101,6 +101,14 @@ def test_each_feed_has_its_own_number_of_buckets(spark, tmp_dir):
     assert (layout("link_rental"), layout("sat_rental"), layout("hub_store")) == ("3", "3", "1")
 
 
+def test_tables_of_hash_keys_are_packed(spark, sf0001, tmp_dir):
+    wh = open_warehouse(spark, f"{tmp_dir}/wh", "packed_test")
+    table = wh.name("hub_actor")
+    insert_only_delta(VAULT_TABLES["hub_actor"], read_raw(spark, sf0001, "raw_actor")).write.insertInto(table)
+    files = spark.table(table).inputFiles()
+    assert files and all(".zstd." in f for f in files)
+
+
 def test_run_days_on_landing_files(spark, sf0001, tmp_dir):
     wh = open_warehouse(spark, f"{tmp_dir}/wh", "landing_test")
     day = DAYS[0]
