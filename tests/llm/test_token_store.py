@@ -7,8 +7,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from vaultline.llm.queries import token_file_digests
-from vaultline.llm.token_store import (VOCABULARY, WaveletMatrix, count_token, find_token, read_tokens, read_vocabulary,
-                                       write_tokens)
+from vaultline.llm.token_store import (VOCABULARY, WaveletMatrix, _Encoder, count_token, find_token, read_tokens,
+                                       read_vocabulary, write_tokens)
 
 END = 2
 
@@ -37,6 +37,14 @@ def test_matrix_answers_as_the_plain_sequence(length):
         assert m.find(number).tolist() == np.flatnonzero(ids == number).tolist()
 
 
+def test_whole_words_are_encoded_without_splitting_them_again(library, monkeypatch):
+    encoder, split = _Encoder(read_vocabulary()), []
+    monkeypatch.setattr(encoder, "_encode", lambda run, plain=encoder._encode: split.append(run) or plain(run))
+    text = "Größe naïve unbelievableness ɐʯĿ x  two\nlines, it's 12 ends"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert split == ["  two", "\nlines", ",", "'s", " 12"]
+
+
 def test_store_holds_what_the_library_gives(spark, library, tmp_dir):
     rows = [(i * 7 % 1000 - 3, t, "x") for i, t in enumerate(made_texts())]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(5)

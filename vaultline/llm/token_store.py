@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vaultline.llm.bpe import byte_alphabet
+
 VOCABULARY = "byte_bpe_50k.json"
 BLOCK_BITS = 512
 SHARD_TOKENS = 1 << 21
@@ -38,6 +40,8 @@ FREQUENT_LENGTH = 16
 #: Runs that can be encoded on their own, with the white space before them: words up to the next sign, the signs that end
 #: a word, or all up to the next white space.  The vocabulary's split pattern never joins what is cut here.
 RUNS = re.compile(r"\s*[A-Za-zÀ-ÖØ-öø-ʯ]+(?![^\x00-/:-@\[-`{-\x7f])|[!-/:-@\[-`{-~]+(?!\S)|\s*\S+|\s+")
+#: Runs that the split pattern keeps whole.
+WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ʯ]+")
 
 SHARD = pa.schema([("part", pa.int32()), ("shard_start", pa.int64()), ("n_tokens", pa.int64()),
                    ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())),
@@ -61,10 +65,11 @@ class WaveletMatrix:
         zeros, planes, ranks = [], [], []
         ids = ids.astype(_smallest_type(bits))
         for level in reversed(range(bits)):
-            ones = (ids >> level & 1).astype(bool)
-            packed = np.packbits(np.pad(ones, (0, -len(ones) % BLOCK_BITS)), bitorder="little")
+            ones = ids & ids.dtype.type(1 << level) != 0
+            packed = np.packbits(ones, bitorder="little")
+            packed = np.pad(packed, (0, -len(packed) % (BLOCK_BITS // 8)))
             per_block = np.bitwise_count(packed.view("<u8")).reshape(-1, BLOCK_BITS // 64).sum(axis=1, dtype=np.int64)
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([ids.take(np.flatnonzero(~ones)), ids.take(np.flatnonzero(ones))])
             zeros.append(len(ids) - int(per_block.sum()))
             planes.append(packed.tobytes())
             ranks.append((np.cumsum(per_block) - per_block).astype("<u4").tobytes())
@@ -151,13 +156,20 @@ class _Encoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.merge = self.tokenizer.model.tokenize
+        self.alphabet = dict(enumerate(byte_alphabet()))
 
     def _encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a run that needs no splitting, which takes longer than merging its letters."""
+        ids = [token.id for token in self.merge(word.encode().decode("latin-1").translate(self.alphabet))]
+        return pack(f"<{len(ids)}I", *ids)
+
     def __missing__(self, run: str) -> bytes:
-        ids = self._encode(run)
+        ids = self._encode_word(run) if WORD.fullmatch(run) else self._encode(run)
         if len(run) <= FREQUENT_LENGTH and len(self) < REMEMBERED_RUNS:
             self[run] = ids
         return ids
