@@ -74,3 +74,12 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert simhash_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_no_table_that_grows_with_the_texts_is_broadcast(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two three four"), (2, "one two three four"), (3, "five")], "doc_id long, text string")
+    groups = simhash_groups(docs)
+    assert sorted((r.doc_id, r.component_id) for r in groups.collect()) == [(1, 1), (2, 1), (3, 3)]
+    capsys.readouterr()
+    groups.explain()
+    assert "Broadcast" not in capsys.readouterr().out

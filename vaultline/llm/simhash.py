@@ -156,11 +156,13 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, i
     classes = texts.groupBy("print").agg(F.min("id").alias("first"))
     links = fingerprint_links(classes, max_bits)
     grouped = connected_components(links, "a", "b")
-    # The smallest id of a component is taken over all its fingerprints.
-    members = (classes.join(grouped, F.col("print") == F.col("node"), "left")
+    # The smallest id of a component is taken over all its fingerprints.  All these tables grow with the texts, so they
+    # are sorted and merged: a broadcast would pass through the driver's memory.
+    members = (classes.join(grouped.hint("merge"), F.col("print") == F.col("node"), "left")
                .select("print", "first", F.coalesce("component", "print").alias("component")))
     lowest = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    return (texts.join(members.join(lowest, "component").select("print", "component_id"), "print")
+    first_of = members.join(lowest.hint("merge"), "component").select("print", "component_id")
+    return (texts.join(first_of.hint("merge"), "print")
             .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                     "component_id"))
 
